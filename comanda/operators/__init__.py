@@ -10,11 +10,13 @@ _HERE = Path(__file__).parent
 def reference_sql(name: str) -> str:
     """The independent SQL statement of what a query returns (DuckDB dialect).
 
-    Each lives beside the operators as ``<name>.sql`` over views named after
-    the tables; the tests compare the Spark result with it.
+    Each lives beside the code of its query as ``<name>.sql`` over views
+    named after the tables; the tests compare the Spark result with it.
     """
-    return (_HERE / f"{name}.sql").read_text()
+    for path in sorted(_HERE.parent.glob(f"*/{name}.sql")):
+        return path.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.parent.glob("*/*.sql"))

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 # Declared column names and types of the twelve order tables, as the
 # point-of-sale back office exports them.
@@ -109,9 +111,36 @@ DIMENSION_BROADCAST_ROWS = 2_000_000
 TABLE_NAMES = tuple(SCHEMAS)
 
 
+_TYPES: dict[str, DataType] = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(),
+                               "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(),
+                               "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType()}
+
+
+def _column_type(text: str) -> DataType:
+    if text.startswith("DECIMAL("):
+        precision, scale = text[len("DECIMAL("):-1].split(",")
+        return DecimalType(int(precision), int(scale))
+    return _TYPES[text]
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    """Split a flat ``name TYPE, ...`` column list (commas inside parentheses kept)."""
+    fields, depth, current = [], 0, ""
+    for ch in ddl + ",":
+        depth += ch == "("
+        depth -= ch == ")"
+        if ch == "," and depth == 0:
+            name, kind = current.strip().split(" ", 1)
+            fields.append((name, kind.strip()))
+            current = ""
+        else:
+            current += ch
+    return fields
+
+
 def schema_of(name: str) -> StructType:
     """The declared schema of one table as a StructType."""
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType([StructField(n, _column_type(k)) for n, k in _fields(SCHEMAS[name])])
 
 
 def key_of(name: str) -> str:
