@@ -41,8 +41,10 @@ def work_dir(spark: SparkSession) -> str:
     run the jobs; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or current
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
