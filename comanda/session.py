@@ -36,24 +36,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a fresh folder of its own, so a single machine can
-    run the jobs; on a cluster the setting is required.
+    It is the cluster's ``spark.checkpoint.dir`` (or the folder already
+    given to ``SparkContext.setCheckpointDir``). Only a local session with
+    neither gets a fresh folder of its own, so a single machine can run the
+    jobs; on a cluster the setting is required.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if configured and not current:
-        spark.sparkContext.setCheckpointDir(configured)
-    configured = configured or current
+    current = context.getCheckpointDir()
     if configured:
+        if not current:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if current:
+        return current.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="comanda-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="comanda-work-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
