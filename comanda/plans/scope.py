@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.sources.tables import Tables, tables
+from comanda.sources.tables import Tables, schema_of, tables
 
 
 class ScopeError(ValueError):
@@ -52,9 +52,21 @@ class Scope:
             cond = cond & (F.col("sale_status_desc") == F.lit(self.status))
         return cond
 
+    def month_predicate(self) -> Column:
+        """Bounds on the ``month`` partition column of a month-partitioned store."""
+        cond = F.lit(True)
+        if self.start is not None:
+            cond = cond & (F.col("month") >= F.trunc(F.lit(self.start).cast("date"), "month"))
+        if self.end is not None:
+            cond = cond & (F.col("month") <= F.trunc(F.lit(self.end).cast("date"), "month"))
+        return cond
+
     def apply(self, orders: DataFrame) -> DataFrame:
+        """Keep the orders in scope; on a month-partitioned store, prune months too."""
         if self == Scope():
             return orders
+        if "month" in orders.columns and (self.start is not None or self.end is not None):
+            orders = orders.where(self.month_predicate())
         return orders.where(self.predicate())
 
     def with_period(self, start, end) -> "Scope":
@@ -116,10 +128,11 @@ def scoped_orders(spark: SparkSession, source, start=None, end=None, store_ids=N
     t = tables(spark, source)
     scope = Scope(start, end, tuple(store_ids) if store_ids else None,
                   tuple(channel_ids) if channel_ids else None, status)
-    return scope.apply(t.sale_orders)
+    return scope.apply(t.sale_orders).select(*schema_of("sale_orders").fieldNames())
 
 
 def restrict_stores(spark: SparkSession, source, allowed=None, requested=None) -> DataFrame:
     """``sale_orders`` limited to the stores a caller may see."""
     t = tables(spark, source)
-    return effective_stores(allowed, requested).apply(t.sale_orders)
+    kept = effective_stores(allowed, requested).apply(t.sale_orders)
+    return kept.select(*schema_of("sale_orders").fieldNames())

@@ -40,12 +40,15 @@ CHANGED_COLUMNS = ["sale_status_desc", "total_amount", "total_discount", "produc
 ORDER_COLUMNS = schema_of("sale_orders").fieldNames()
 
 
-def winners(changes: DataFrame) -> DataFrame:
-    """The winning change per order: greatest (changed_at, change_id); copies count once."""
+def winners(changes: DataFrame, keys: tuple[str, ...] = ("sale_id",)) -> DataFrame:
+    """The winning change per order: greatest (changed_at, change_id); copies count once.
+
+    ``keys`` may add columns that depend on the order alone (its month).
+    """
     best = F.max(F.struct("changed_at", "change_id", *CHANGED_COLUMNS)).alias("w")
-    return changes.groupBy("sale_id").agg(best).select(
-        "sale_id", *[F.col(f"w.{c}").alias(c) for c in ["changed_at", "change_id",
-                                                         *CHANGED_COLUMNS]])
+    return changes.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"w.{c}").alias(c) for c in ["changed_at", "change_id",
+                                                    *CHANGED_COLUMNS]])
 
 
 def apply_winners(orders: DataFrame, wins: DataFrame) -> DataFrame:
@@ -102,10 +105,10 @@ def _restrict_months(t: Tables, months: list | None) -> Tables:
     limited = {}
     for name in ("sale_orders", "order_lines", "line_addons", "payments", "delivery_addresses"):
         df = t.table(name)
-        if name == "sale_orders":
-            limited[name] = df.where(month_start("created_at").isin(months))
-        elif "month" in df.columns:
+        if "month" in df.columns:
             limited[name] = df.where(F.col("month").isin(months))
+        elif name == "sale_orders":
+            limited[name] = df.where(month_start("created_at").isin(months))
     return t.with_frames(**limited)
 
 
@@ -162,10 +165,16 @@ class ChangeFeedMaintainer:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        order_months = self.t.sale_orders.select(F.col("id").alias("sale_id"),
-                                                 month_start("created_at").alias("month"))
-        fresh = winners(batch).join(order_months, "sale_id")
-        fresh = fresh.checkpoint()
+        batch_wins = winners(batch).checkpoint()
+        low, high = batch_wins.agg(F.min("sale_id"), F.max("sale_id")).first()
+        if low is None:
+            return
+        # Order ids follow arrival, so on a store clustered by order time the
+        # id range of the batch skips most row groups of the order keys.
+        order_months = (self.t.sale_orders.where(F.col("id").between(low, high))
+                        .select(F.col("id").alias("sale_id"),
+                                month_start("created_at").alias("month")))
+        fresh = batch_wins.join(order_months, "sale_id").checkpoint()
         months = [r["month"] for r in fresh.select("month").distinct().collect()]
         if not months:
             return
@@ -174,8 +183,7 @@ class ChangeFeedMaintainer:
             both = stored.unionByName(fresh.select(*stored.columns))
         else:
             both = fresh
-        merged_wins = winners(both).join(order_months.where(F.col("month").isin(months)),
-                                         "sale_id").checkpoint()
+        merged_wins = winners(both, ("sale_id", "month")).checkpoint()
         _write_view(merged_wins, self.wins_path, dynamic=True)
         merged = _merged_tables(spark, self.t, self.wins_path, months)
         for name, build in self.views.items():
