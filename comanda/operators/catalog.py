@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import is_completed
 from comanda.plans.building import orders_for
 from comanda.plans.scope import Scope
 from comanda.sources.tables import tables
@@ -39,6 +38,17 @@ def channel_store_pairs(spark: SparkSession, source, scope: Scope | None = None)
                                 F.col("store_id").cast("string")).alias("pair_key")))
 
 
+def list_stores_legacy(spark: SparkSession, source) -> DataFrame:
+    """Every store in id order (the legacy picker)."""
+    return list_stores(spark, source, legacy=True)
+
+
+def list_channels(spark: SparkSession, source) -> DataFrame:
+    """Every channel in id order, with its name, description and type (the legacy list)."""
+    channels = tables(spark, source).channels
+    return channels.select("id", "name", "description", "type").orderBy("id")
+
+
 def find_channels(spark: SparkSession, source, name: str | None = None,
                   delivery_only: bool = True) -> DataFrame:
     """Channels whose lower-cased name contains a fragment; optionally delivery ones only."""

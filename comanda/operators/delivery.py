@@ -226,3 +226,32 @@ def approx_delivery_percentiles_by_store_day(spark: SparkSession, source,
                       (F.col("q")[0] / F.lit(60.0)).alias("p50_minutes"),
                       (F.col("q")[1] / F.lit(60.0)).alias("p90_minutes"),
                       (F.col("q")[2] / F.lit(60.0)).alias("p95_minutes"))
+
+
+def delivery_percentiles_legacy(spark: SparkSession, source,
+                                scope: Scope | None = None) -> DataFrame:
+    """Legacy delivery percentiles: completed orders only."""
+    return delivery_percentiles(spark, source, scope, legacy=True)
+
+
+def delivery_stats_legacy(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
+    """Legacy delivery stats: completed orders only."""
+    return delivery_stats(spark, source, scope, legacy=True)
+
+
+def delivery_by_city_legacy(spark: SparkSession, source,
+                            scope: Scope | None = None) -> DataFrame:
+    """Legacy city ranking: completed orders only."""
+    return delivery_by_city(spark, source, scope, legacy=True)
+
+
+def delivery_regions_legacy(spark: SparkSession, source,
+                            scope: Scope | None = None) -> DataFrame:
+    """Legacy regions: completed orders, slowest p90 first."""
+    return delivery_regions(spark, source, scope, legacy=True)
+
+
+def delivery_store_rank_legacy(spark: SparkSession, source,
+                               scope: Scope | None = None) -> DataFrame:
+    """Legacy store ranking: completed orders, slowest mean first."""
+    return delivery_store_rank(spark, source, scope, legacy=True)

@@ -27,9 +27,10 @@ def product_totals(t: Tables, scope: Scope | None = None, completed: bool = Fals
     )
 
 
-def _sellers(spark, source, scope, ascending: bool, limit: int, completed: bool) -> DataFrame:
+def _sellers(spark, source, scope, ascending: bool, limit: int, completed: bool,
+             by: str = "total_revenue") -> DataFrame:
     totals = product_totals(tables(spark, source), scope, completed)
-    order = F.asc("total_revenue") if ascending else F.desc("total_revenue")
+    order = F.asc(by) if ascending else F.desc(by)
     return (totals.select(
         "product_id", "product_name", "total_quantity", "total_sales", "total_revenue",
         ratio(F.col("total_quantity"), F.col("total_sales")).alias("avg_quantity_per_sale"),
@@ -49,6 +50,18 @@ def low_sellers(spark: SparkSession, source, scope: Scope | None = None, limit:
     return _sellers(spark, source, scope, True, limit, completed)
 
 
+def top_sellers_legacy(spark: SparkSession, source, scope: Scope | None = None,
+                       limit: int = 10) -> DataFrame:
+    """Legacy best sellers: completed orders, most quantity first."""
+    return _sellers(spark, source, scope, False, limit, True, "total_quantity")
+
+
+def low_sellers_legacy(spark: SparkSession, source, scope: Scope | None = None,
+                       limit: int = 10) -> DataFrame:
+    """Legacy low sellers: completed orders, least quantity first."""
+    return _sellers(spark, source, scope, True, limit, True, "total_quantity")
+
+
 def products_by_quantity(spark: SparkSession, source, scope: Scope | None = None,
                          limit: int = 10, offset: int = 0) -> DataFrame:
     """One page of products ranked by quantity sold, with their overall position.
@@ -67,22 +80,34 @@ def products_by_quantity(spark: SparkSession, source, scope: Scope | None = None
 
 def product_ranking(spark: SparkSession, source, scope: Scope | None = None,
                     order_by: str = "revenue", direction: str = "desc",
-                    limit: int = 50) -> DataFrame:
+                    limit: int = 50, basis: str = "order", completed: bool = True) -> DataFrame:
     """Products of completed orders by revenue, quantity or orders.
 
-    Revenue repeats the whole order total once per line of the product.
+    With ``basis='order'`` revenue repeats the whole order total once per
+    line of the product (as the ranking page computes it); ``basis='line'``
+    sums the lines' own totals instead.
     """
     if order_by not in ("revenue", "qty", "orders") or direction not in ("asc", "desc"):
         raise ValueError("order_by must be revenue, qty or orders; direction asc or desc")
-    lines = counted_lines(tables(spark, source), ["total_amount"], scope, completed=True)
+    if basis not in ("order", "line"):
+        raise ValueError("basis must be order or line")
+    lines = counted_lines(tables(spark, source), ["total_amount"], scope, completed=completed)
+    revenue = (money_sum("total_amount") if basis == "order"
+               else F.sum("total_price").cast("decimal(20,2)"))
     totals = lines.groupBy("product_id", "product_name").agg(
-        money_sum("total_amount").alias("revenue"),
+        revenue.alias("revenue"),
         F.sum("quantity").alias("qty"),
         F.count_distinct("sale_id").alias("orders"))
     key = F.asc(order_by) if direction == "asc" else F.desc(order_by)
     return totals.orderBy(key, "product_id").limit(limit)
 
 
+def product_ranking_line_revenue(spark: SparkSession, source,
+                                 scope: Scope | None = None) -> DataFrame:
+    """The utilities ranking: all orders, line revenue, ten products."""
+    return product_ranking(spark, source, scope, limit=10, basis="line", completed=False)
+
+
 def addons_per_line(t: Tables) -> DataFrame:
     """Top-level add-on rows counted per line (one row per line with add-ons)."""
     return top_level_addons(t).groupBy("line_id").agg(F.count(F.lit(1)).alias("addons"))
@@ -142,6 +167,11 @@ def top_addons(spark: SparkSession, source, scope: Scope | None = None, limit: i
     return totals.orderBy(F.desc_nulls_last("revenue"), "item_id").limit(limit)
 
 
+def top_addons_legacy(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
+    """Legacy add-on ranking: completed orders only."""
+    return top_addons(spark, source, scope, completed=True)
+
+
 def top_additions(spark: SparkSession, source, scope: Scope | None = None,
                   limit: int = 5) -> DataFrame:
     """Add-on names most often added on completed orders, with summed and mean price."""
@@ -159,7 +189,7 @@ def top_additions(spark: SparkSession, source, scope: Scope | None = None,
 
 
 def product_pairs(spark: SparkSession, source, scope: Scope | None = None,
-                  limit: int = 20) -> DataFrame:
+                  limit: int = 20, completed: bool = False) -> DataFrame:
     """Product pairs bought in the same order, counting line pairs.
 
     Lines are first counted per (order, product); the self-join on the order
@@ -168,7 +198,7 @@ def product_pairs(spark: SparkSession, source, scope: Scope | None = None,
     dimension, which bounds the pairs any one order can emit.
     """
     t = tables(spark, source)
-    lines = counted_lines(t, [], scope, product_name=False)
+    lines = counted_lines(t, [], scope, completed=completed, product_name=False)
     basket = lines.groupBy("sale_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     left = basket.select("sale_id", F.col("product_id").alias("product1_id"),
                          F.col("n").alias("n1"))
@@ -187,6 +217,12 @@ def product_pairs(spark: SparkSession, source, scope: Scope | None = None,
             .orderBy(F.desc("times_together"), "product1_id", "product2_id"))
 
 
+def product_pairs_legacy(spark: SparkSession, source,
+                         scope: Scope | None = None) -> DataFrame:
+    """Legacy pairs: completed orders, ten pairs."""
+    return product_pairs(spark, source, scope, limit=10, completed=True)
+
+
 def least_ordered(spark: SparkSession, source, limit: int = 5) -> DataFrame:
     """Products with the fewest order lines over all lines, whatever their order."""
     t = tables(spark, source)

@@ -55,6 +55,11 @@ def sales_by_day(spark: SparkSession, source, scope: Scope | None = None,
     return _by(orders, F.to_date(shifted("created_at", tz)), "bucket_day")
 
 
+def sales_by_day_legacy(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
+    """Legacy daily sales: completed orders on zone-shifted days."""
+    return sales_by_day(spark, source, scope, completed=True)
+
+
 def sales_by_hour(spark: SparkSession, source, scope: Scope | None = None,
                   tz: str | None = SAO_PAULO) -> DataFrame:
     """Revenue and orders per hour of day (0-23) of the shifted time."""
@@ -92,6 +97,12 @@ def sales_by_channel(spark: SparkSession, source, scope: Scope | None = None,
             .orderBy(F.desc("revenue"), "channel_id"))
 
 
+def sales_by_channel_legacy(spark: SparkSession, source,
+                            scope: Scope | None = None) -> DataFrame:
+    """Legacy channel sales: completed orders only."""
+    return sales_by_channel(spark, source, scope, completed=True)
+
+
 def discount_reasons(spark: SparkSession, source, scope: Scope | None = None,
                      limit: int = 10) -> DataFrame:
     """Most frequent discount reasons, grouped exactly as stored, all statuses."""
@@ -132,6 +143,26 @@ def sales_hourly(spark: SparkSession, source, scope: Scope | None = None,
     )
 
 
+def sales_hourly_legacy(spark: SparkSession, source, scope: Scope | None = None,
+                        sales_hour: DataFrame | None = None) -> DataFrame:
+    """Legacy hourly sales: completed orders, read from the hourly rollup when given.
+
+    Rollup buckets holding only other statuses (zero orders) are dropped so
+    both paths give the same rows.
+    """
+    scope = scope or Scope()
+    if sales_hour is None or scope.filters_dimensions or scope.status is not None:
+        return sales_hourly(spark, source, scope, completed=True)
+    rollup = sales_hour.where(F.col("orders") > 0)
+    if scope.start is not None:
+        rollup = rollup.where(F.col("bucket_hour") >= F.lit(scope.start).cast("timestamp_ntz"))
+    if scope.end is not None:
+        rollup = rollup.where(F.col("bucket_hour") < F.lit(scope.end).cast("timestamp_ntz"))
+    return rollup.select("bucket_hour", "store_id", "channel_id", "orders", "revenue",
+                         "amount_items", "discounts", "service_tax_fee",
+                         ratio(F.col("revenue"), F.col("orders")).alias("avg_ticket"))
+
+
 def daily_from_orders(orders: DataFrame) -> DataFrame:
     revenue = money_sum("total_amount")
     return orders.groupBy(to_day("created_at").alias("bucket_day")).agg(
