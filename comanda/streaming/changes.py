@@ -19,6 +19,9 @@ partitioned by the order's month. Every micro-batch (``foreachBatch``):
 4. recomputes the maintained tables (merged orders and any rollups) for
    the touched months and replaces those month partitions.
 
+A maintained table that does not exist yet is built in full from the merged
+state once the available changes are folded in.
+
 Late rows are never dropped: a change weeks late simply re-opens its month.
 """
 
@@ -35,6 +38,10 @@ from comanda.functions.columns import month_start
 from comanda.session import job_dir, work_dir
 from comanda.sources.tables import Tables, schema_of, tables
 
+# Layout version of the stream state (winners and maintained tables); a new
+# layout starts from a fresh folder instead of resuming an older one.
+STATE_VERSION = 2
+
 CHANGED_COLUMNS = ["sale_status_desc", "total_amount", "total_discount", "production_seconds",
                    "delivery_seconds"]
 ORDER_COLUMNS = schema_of("sale_orders").fieldNames()
@@ -116,15 +123,14 @@ def _merged_tables(spark: SparkSession, t: Tables, wins_path: str,
                    months: list | None) -> Tables:
     """Tables whose orders carry the stored winners (only ``months`` when given)."""
     scoped = _restrict_months(t, months)
-    if _exists(spark, wins_path):
-        wins = spark.read.parquet(wins_path)
-        if months is not None:
-            wins = wins.where(F.col("month").isin(months))
-    else:
-        wins = spark.createDataFrame([], "sale_id bigint, changed_at timestamp_ntz, "
-                                         "change_id bigint, sale_status_desc string, "
-                                         "total_amount decimal(10,2), total_discount decimal(10,2), "
-                                         "production_seconds int, delivery_seconds int")
+    if not _exists(spark, wins_path):
+        # No change applied yet: the orders are their own merged state.
+        unchanged = scoped.sale_orders.select(
+            *ORDER_COLUMNS, F.lit(None).cast("bigint").alias("last_change_id"))
+        return scoped.with_frames(sale_orders=unchanged)
+    wins = spark.read.parquet(wins_path)
+    if months is not None:
+        wins = wins.where(F.col("month").isin(months))
     merged = apply_winners(scoped.sale_orders, wins.drop("month"))
     return scoped.with_frames(sale_orders=merged)
 
@@ -157,11 +163,20 @@ class ChangeFeedMaintainer:
         return f"{self.out_dir}/{name}"
 
     def initialize(self) -> None:
-        """Build every maintained table in full once (from the stored winners, if any)."""
-        for name, build in self.views.items():
-            if not _exists(self.spark, self.view_path(name)):
-                merged = _merged_tables(self.spark, self.t, self.wins_path, None)
-                _write_view(build(self.spark, merged), self.view_path(name), dynamic=False)
+        """Build in full every maintained table that does not exist yet.
+
+        It runs after the stream has drained, so a cold start builds each
+        table once from the merged state instead of building it and then
+        rebuilding every month the first micro-batch touches.
+        """
+        missing = [n for n in self.views if not _exists(self.spark, self.view_path(n))]
+        if not missing:
+            return
+        merged = _merged_tables(self.spark, self.t, self.wins_path, None)
+        if len(missing) > 1:
+            merged = merged.with_frames(sale_orders=merged.sale_orders.checkpoint())
+        for name in missing:
+            _write_view(self.views[name](self.spark, merged), self.view_path(name), dynamic=False)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -185,13 +200,22 @@ class ChangeFeedMaintainer:
             both = fresh
         merged_wins = winners(both, ("sale_id", "month")).checkpoint()
         _write_view(merged_wins, self.wins_path, dynamic=True)
+        existing = [n for n in self.views if _exists(spark, self.view_path(n))]
+        if not existing:
+            return
         merged = _merged_tables(spark, self.t, self.wins_path, months)
-        for name, build in self.views.items():
-            _write_view(build(spark, merged), self.view_path(name), dynamic=True)
+        if len(existing) > 1:
+            # Several tables read the same merged orders: materialize them once.
+            merged = merged.with_frames(sale_orders=merged.sale_orders.checkpoint())
+        for name in existing:
+            _write_view(self.views[name](spark, merged), self.view_path(name), dynamic=True)
 
     def run(self, checkpoint: str | None = None) -> None:
-        """Process every change available now, then stop (re-runnable)."""
-        self.initialize()
+        """Process every change available now, then stop (re-runnable).
+
+        Tables that do not exist yet are built in full once the available
+        changes are folded in; existing ones are updated month by month.
+        """
         reader = self.spark.readStream.schema(schema_of("order_changes"))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -203,6 +227,7 @@ class ChangeFeedMaintainer:
                  .option("checkpointLocation", checkpoint or f"{self.out_dir}/_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        self.initialize()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.view_path(name)).drop("month")
@@ -212,7 +237,7 @@ def maintain(spark: SparkSession, source, views: dict[str, View], job: str,
              out_dir: str | None = None, changes_path: str | None = None,
              files_per_batch: int | None = None) -> ChangeFeedMaintainer:
     t = tables(spark, source)
-    out_dir = out_dir or job_dir(spark, f"{job}/{_tag(t)}")
+    out_dir = out_dir or job_dir(spark, f"{job}/v{STATE_VERSION}-{_tag(t)}")
     runner = ChangeFeedMaintainer(spark, t, views, out_dir, changes_path, files_per_batch)
     runner.run()
     return runner

@@ -21,12 +21,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    folder = tempfile.mkdtemp(prefix="comanda-tests-")
     session = build_session("local[*]", 8, "comanda-tests",
-                            {"spark.checkpoint.dir": folder,
-                             "spark.sql.session.timeZone": "UTC",
+                            {"spark.sql.session.timeZone": "UTC",
                              "spark.driver.memory": "8g"})
-    session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comanda-tests-"))
     yield session
 
 
