@@ -7,7 +7,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The independent SQL statement of what a query returns (DuckDB dialect).
 
     Each lives beside the code of its query as ``<name>.sql`` over views
@@ -18,5 +18,5 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.parent.glob("*/*.sql"))
