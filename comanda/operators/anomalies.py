@@ -41,14 +41,21 @@ def _daily(daily_input: DataFrame) -> DataFrame:
                                           F.sum("orders").cast("bigint").alias("orders"))
 
 
+def _daily_input(spark, source, scope, daily_input: DataFrame | None) -> DataFrame:
+    if daily_input is not None:
+        return daily_input
+    return anomaly_daily_input(spark, source, scope)
+
+
 def daily_peaks(spark: SparkSession, source, scope: Scope | None = None,
-                multiple_threshold: float = 2.0) -> DataFrame:
+                multiple_threshold: float = 2.0,
+                daily_input: DataFrame | None = None) -> DataFrame:
     """Days whose completed revenue is at least ``multiple_threshold`` x the daily mean.
 
     The mean and sample standard deviation run over days with completed
     orders; the z-score is reported, not tested.
     """
-    days = _daily(anomaly_daily_input(spark, source, scope))
+    days = _daily(_daily_input(spark, source, scope, daily_input))
     everything = Window.partitionBy()
     stats = (days.withColumn("mean_revenue", F.avg("revenue").over(everything))
              .withColumn("std_revenue", F.stddev_samp("revenue").over(everything)))
@@ -64,9 +71,9 @@ def daily_peaks(spark: SparkSession, source, scope: Scope | None = None,
 
 
 def weekly_drops(spark: SparkSession, source, scope: Scope | None = None,
-                 pct: float = -20.0) -> DataFrame:
+                 pct: float = -20.0, daily_input: DataFrame | None = None) -> DataFrame:
     """Weeks (from Monday) whose revenue fell ``pct``% or more against the previous observed week."""
-    daily = anomaly_daily_input(spark, source, scope)
+    daily = _daily_input(spark, source, scope, daily_input)
     weeks = daily.groupBy(week_start("day").alias("week_start")).agg(
         F.sum(F.col("revenue").cast("double")).alias("revenue"))
     prev = F.lag("revenue").over(Window.orderBy("week_start"))
@@ -82,9 +89,10 @@ def weekly_drops(spark: SparkSession, source, scope: Scope | None = None,
 
 
 def store_growth_candidates(spark: SparkSession, source, scope: Scope | None = None,
-                            pct: float = 4.0, min_months: int = 3) -> DataFrame:
+                            pct: float = 4.0, min_months: int = 3,
+                            daily_input: DataFrame | None = None) -> DataFrame:
     """Every flagged store with its mean month-on-month growth (before the top-k cut)."""
-    daily = anomaly_daily_input(spark, source, scope)
+    daily = _daily_input(spark, source, scope, daily_input)
     months = daily.groupBy("store_id", month_start("day").alias("month")).agg(
         F.sum(F.col("revenue").cast("double")).alias("revenue"))
     prev = F.lag("revenue").over(Window.partitionBy("store_id").orderBy("month"))
@@ -142,14 +150,21 @@ def _report(kind: str, flagged: DataFrame, reported: DataFrame, order_col: str,
 
 
 def anomaly_report(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
-    """Per detector kind: whether anything was found, how many findings, and the evidence."""
+    """Per detector kind: whether anything was found, how many findings, and the evidence.
+
+    The daily and product-month inputs are small aggregates of the fact
+    tables; each is materialized once with ``checkpoint()`` so the four
+    detectors and their top-k cuts do not re-scan the orders and lines.
+    """
     t = tables(spark, source)
-    peaks = daily_peaks(spark, t, scope).where("flagged")
-    drops = weekly_drops(spark, t, scope).where("flagged")
-    growth_all = store_growth_candidates(spark, t, scope)
+    daily = anomaly_daily_input(spark, t, scope).checkpoint()
+    peaks = daily_peaks(spark, t, scope, daily_input=daily).where("flagged")
+    drops = weekly_drops(spark, t, scope, daily_input=daily).where("flagged")
+    growth_all = store_growth_candidates(spark, t, scope, daily_input=daily)
     growth_top = growth_all.orderBy(F.desc("avg_growth_pct"), "store_id").limit(5).withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("avg_growth_pct"), "store_id")))
-    seasonal_all = product_seasonality_candidates(spark, t, scope)
+    products = anomaly_product_input(spark, t, scope).checkpoint()
+    seasonal_all = product_seasonality_candidates(spark, t, scope, product_input=products)
     seasonal_top = seasonal_all.orderBy(F.desc("variation_pct"), "product_id").limit(5).withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("variation_pct"), "product_id")))
     parts = [

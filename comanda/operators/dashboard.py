@@ -98,7 +98,7 @@ def revenue_day_by_store(spark: SparkSession, source, scope: Scope | None = None
     hourly = sales_hourly(spark, t, scope)
     per = hourly.groupBy(F.to_date("bucket_hour").alias("day"), "store_id").agg(
         money_sum("revenue").alias("revenue"))
-    days = hourly.agg(F.array_sort(F.collect_set(F.to_date("bucket_hour"))).alias("days"))
+    days = per.agg(F.array_sort(F.collect_set("day")).alias("days"))
     stores = t.dim("stores").select(F.col("id").alias("store_id"), F.lit(1).alias("k"))
     grid = (stores.join(F.broadcast(days.withColumn("k", F.lit(1))), "k")
             .select("store_id", F.explode("days").alias("day")))
