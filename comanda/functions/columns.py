@@ -6,6 +6,8 @@ code generation; none depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,3 +120,39 @@ def round_half_up(c: Column, digits: int) -> Column:
 def round_half_even(c: Column) -> Column:
     """Round a double to the nearest integer, halves to even, as bigint."""
     return F.bround(c, 0).cast("bigint")
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zoneless timestamp literal, free of any session or process time zone.
+
+    Aware datetimes are first expressed in UTC; text is read as written.
+    """
+    if isinstance(value, str):
+        return F.lit(value).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = value.isoformat(sep=" ")
+    else:
+        text = f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.datetime | dt.date) -> Column:
+    """The calendar date of a bound as a date literal."""
+    if isinstance(value, str):
+        return F.to_date(F.lit(value).cast("timestamp_ntz"))
+    if isinstance(value, dt.datetime):
+        value = value.date()
+    return F.lit(value.isoformat()).cast("date")
+
+
+def aligned(value: dt.datetime | dt.date | str | None, grain: str) -> bool:
+    """True when a bound falls on a whole hour or day, so a rollup of that grain can answer."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value is None or not isinstance(value, dt.datetime):
+        return True
+    if value.minute or value.second or value.microsecond:
+        return False
+    return grain == "hour" or value.hour == 0

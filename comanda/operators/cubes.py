@@ -13,9 +13,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import (hour_start, is_cancelled, is_completed, mean, minutes,
-                                       money_sum, month_start, percentile_minutes, ratio, to_day,
-                                       week_start)
+from comanda.functions.columns import (date_literal, hour_start, is_cancelled, is_completed, mean,
+                                       minutes, money_sum, month_start, ntz_literal,
+                                       percentile_minutes, ratio, to_day, week_start)
 from comanda.plans.building import orders_for
 from comanda.plans.scope import Scope
 from comanda.sources.tables import Tables, tables
@@ -127,9 +127,9 @@ def metric_query(spark: SparkSession, source, measure: str = "revenue",
     t = tables(spark, source)
     orders = orders_for(t, scope)
     if date_from is not None:
-        orders = orders.where(F.col("created_at") >= F.lit(date_from).cast("timestamp_ntz"))
+        orders = orders.where(F.col("created_at") >= ntz_literal(date_from))
     if date_to is not None:
-        orders = orders.where(F.to_date("created_at") <= F.lit(date_to).cast("date"))
+        orders = orders.where(F.to_date("created_at") <= date_literal(date_to))
     rows = orders.select("id", "store_id", "channel_id", "created_at", "total_amount")
     needed = set(dims) | {d for d, _, _ in filters}
     if "product" in needed:

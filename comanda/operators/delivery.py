@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import mean, minutes, pct, percentile_minutes, to_day
+from comanda.functions.columns import (date_literal, mean, minutes, pct, percentile_minutes,
+                                       to_day)
 from comanda.plans.building import deliveries, deliveries_at_addresses
 from comanda.plans.scope import Scope
 from comanda.sources.tables import tables
@@ -165,12 +166,12 @@ def delivery_hotspots(spark: SparkSession, source, scope: Scope | None = None,
     each rollup row already is one day-area group).
     """
     scope = scope or Scope()
-    if delivery_day is not None and not scope.filters_dimensions and scope.status is None:
+    if delivery_day is not None and scope.rollup_can_answer("day"):
         groups = delivery_day
         if scope.start is not None:
-            groups = groups.where(F.col("bucket_day") >= F.lit(scope.start).cast("date"))
+            groups = groups.where(F.col("bucket_day") >= date_literal(scope.start))
         if scope.end is not None:
-            groups = groups.where(F.col("bucket_day") < F.lit(scope.end).cast("date"))
+            groups = groups.where(F.col("bucket_day") < date_literal(scope.end))
         if city is not None:
             groups = groups.where(F.col("city") == F.lit(city))
     else:

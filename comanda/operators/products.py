@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import money_sum, ratio, round_half_even
+from comanda.functions.columns import date_literal, money_sum, ratio, round_half_even
 from comanda.plans.building import counted_lines, orders_for, top_level_addons
 from comanda.plans.scope import Scope
 from comanda.sources.tables import Tables, tables
@@ -253,12 +253,12 @@ def insight_products(spark: SparkSession, source, scope: Scope | None = None, li
     channel, the rollup is re-aggregated instead of joining raw lines.
     """
     scope = scope or Scope()
-    if product_day is not None and not scope.filters_dimensions and scope.status is None:
+    if product_day is not None and scope.rollup_can_answer("day"):
         rollup = product_day
         if scope.start is not None:
-            rollup = rollup.where(F.col("bucket_day") >= F.lit(scope.start).cast("date"))
+            rollup = rollup.where(F.col("bucket_day") >= date_literal(scope.start))
         if scope.end is not None:
-            rollup = rollup.where(F.col("bucket_day") < F.lit(scope.end).cast("date"))
+            rollup = rollup.where(F.col("bucket_day") < date_literal(scope.end))
         totals = products_from_day_rollup(rollup)
     else:
         lines = counted_lines(tables(spark, source), [], scope, completed=True)

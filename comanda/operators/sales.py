@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import (SAO_PAULO, WEEKDAY_NAMES, hour_start, mean, money_sum,
-                                       pct, ratio, shifted, to_day, weekday0)
+                                       ntz_literal, pct, ratio, shifted, to_day, weekday0)
 from comanda.plans.building import orders_for
 from comanda.plans.scope import Scope
 from comanda.sources.tables import tables
@@ -151,13 +151,13 @@ def sales_hourly_legacy(spark: SparkSession, source, scope: Scope | None = None,
     both paths give the same rows.
     """
     scope = scope or Scope()
-    if sales_hour is None or scope.filters_dimensions or scope.status is not None:
+    if sales_hour is None or not scope.rollup_can_answer("hour"):
         return sales_hourly(spark, source, scope, completed=True)
     rollup = sales_hour.where(F.col("orders") > 0)
     if scope.start is not None:
-        rollup = rollup.where(F.col("bucket_hour") >= F.lit(scope.start).cast("timestamp_ntz"))
+        rollup = rollup.where(F.col("bucket_hour") >= ntz_literal(scope.start))
     if scope.end is not None:
-        rollup = rollup.where(F.col("bucket_hour") < F.lit(scope.end).cast("timestamp_ntz"))
+        rollup = rollup.where(F.col("bucket_hour") < ntz_literal(scope.end))
     return rollup.select("bucket_hour", "store_id", "channel_id", "orders", "revenue",
                          "amount_items", "discounts", "service_tax_fee",
                          ratio(F.col("revenue"), F.col("orders")).alias("avg_ticket"))
@@ -199,12 +199,12 @@ def sales_daily(spark: SparkSession, source, scope: Scope | None = None,
     scanning raw orders.
     """
     scope = scope or Scope()
-    if sales_hour is not None and not scope.filters_dimensions and scope.status is None:
+    if sales_hour is not None and scope.rollup_can_answer("hour"):
         rollup = sales_hour
         if scope.start is not None:
-            rollup = rollup.where(F.col("bucket_hour") >= F.lit(scope.start).cast("timestamp_ntz"))
+            rollup = rollup.where(F.col("bucket_hour") >= ntz_literal(scope.start))
         if scope.end is not None:
-            rollup = rollup.where(F.col("bucket_hour") < F.lit(scope.end).cast("timestamp_ntz"))
+            rollup = rollup.where(F.col("bucket_hour") < ntz_literal(scope.end))
         return daily_from_sales_hour(rollup)
     return daily_from_orders(orders_for(tables(spark, source), scope, completed=True))
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.functions.columns import aligned, date_literal, ntz_literal
 from comanda.sources.tables import Tables, schema_of, tables
 
 
@@ -41,9 +42,9 @@ class Scope:
         if self.no_rows:
             return F.lit(False)
         if self.start is not None:
-            cond = cond & (F.col(ts) >= F.lit(self.start).cast("timestamp_ntz"))
+            cond = cond & (F.col(ts) >= ntz_literal(self.start))
         if self.end is not None:
-            cond = cond & (F.col(ts) < F.lit(self.end).cast("timestamp_ntz"))
+            cond = cond & (F.col(ts) < ntz_literal(self.end))
         if self.store_ids:
             cond = cond & F.col("store_id").isin(list(self.store_ids))
         if self.channel_ids:
@@ -56,9 +57,9 @@ class Scope:
         """Bounds on the ``month`` partition column of a month-partitioned store."""
         cond = F.lit(True)
         if self.start is not None:
-            cond = cond & (F.col("month") >= F.trunc(F.lit(self.start).cast("date"), "month"))
+            cond = cond & (F.col("month") >= F.trunc(date_literal(self.start), "month"))
         if self.end is not None:
-            cond = cond & (F.col("month") <= F.trunc(F.lit(self.end).cast("date"), "month"))
+            cond = cond & (F.col("month") <= F.trunc(date_literal(self.end), "month"))
         return cond
 
     def apply(self, orders: DataFrame) -> DataFrame:
@@ -72,6 +73,12 @@ class Scope:
     def with_period(self, start, end) -> "Scope":
         return Scope(start, end, self.store_ids, self.channel_ids, self.status, self.no_rows)
 
+    def rollup_can_answer(self, grain: str) -> bool:
+        """A rollup of ``grain`` answers when no store, channel or status filter
+        applies and both bounds fall on its grain."""
+        return (not self.filters_dimensions and self.status is None
+                and aligned(self.start, grain) and aligned(self.end, grain))
+
     @property
     def filters_dimensions(self) -> bool:
         """True when stores or channels are filtered (rollups cannot answer)."""

@@ -168,3 +168,42 @@ def test_forbidden_store_raises(spark):
         effective_stores([1, 2], [3])
     assert effective_stores([], None).no_rows
     assert effective_stores(None, []) == Scope()
+
+
+def test_scope_bounds_do_not_move_with_the_session_zone(spark, sf001):
+    start, end = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2, 10)
+    before = scoped_orders(spark, sf001, start=start, end=end).count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        shifted = scoped_orders(spark, sf001, start=start, end=end).count()
+        hourly = {tuple(r) for r in sales.sales_hourly(spark, sf001).limit(50).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == shifted > 0
+    assert hourly <= {tuple(r) for r in sales.sales_hourly(spark, sf001).collect()}
+
+
+def test_rollup_paths_equal_raw_paths(spark, sf001):
+    from oracle import _close, normalize
+
+    hour = rollups.rollup_sales_hour(spark, sf001)
+    pday = rollups.rollup_product_day(spark, sf001)
+    dday = rollups.rollup_delivery_day(spark, sf001)
+    aligned = Scope(start=dt.datetime(2026, 2, 1), end=dt.datetime(2026, 3, 15))
+    ragged = Scope(start=dt.datetime(2026, 2, 1, 10, 30), end=dt.datetime(2026, 3, 15))
+    for scope in (None, aligned, ragged):
+        pairs = [
+            (sales.sales_daily(spark, sf001, scope, sales_hour=hour),
+             sales.sales_daily(spark, sf001, scope)),
+            (sales.sales_hourly_legacy(spark, sf001, scope, sales_hour=hour),
+             sales.sales_hourly_legacy(spark, sf001, scope)),
+            (products.insight_products(spark, sf001, scope, product_day=pday),
+             products.insight_products(spark, sf001, scope)),
+            (delivery.delivery_hotspots(spark, sf001, scope, delivery_day=dday),
+             delivery.delivery_hotspots(spark, sf001, scope)),
+        ]
+        for from_rollup, from_raw in pairs:
+            a, b = normalize(from_rollup.collect()), normalize(from_raw.collect())
+            assert len(a) == len(b) > 0
+            assert all(_close(x, y) for ra, rb in zip(a, b) for x, y in zip(ra, rb))
