@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,9 +57,16 @@ def work_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A folder under the work folder for one job's output tables."""
-    return f"{work_dir(spark)}/comanda/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A folder under the work folder for one job's output tables.
+
+    With ``source`` (the input folder) each input gets its own folder, so
+    runs over different inputs never mix their partitions.
+    """
+    if source is None:
+        return f"{work_dir(spark)}/comanda/{job}"
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{work_dir(spark)}/comanda/{job}/{tag}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

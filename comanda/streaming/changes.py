@@ -27,7 +27,6 @@ Late rows are never dropped: a change weeks late simply re-opens its month.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -77,7 +76,7 @@ def upsert_order_changes(spark: SparkSession, source, out_dir: str | None = None
     """
     t = tables(spark, source)
     merged = apply_winners(t.sale_orders, winners(t.order_changes))
-    out_dir = out_dir or job_dir(spark, f"order_upsert/{_tag(t)}")
+    out_dir = out_dir or job_dir(spark, "order_upsert", t.path)
     (merged.withColumn("month", month_start("created_at")).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("month")
      .parquet(f"{out_dir}/orders"))
@@ -93,10 +92,6 @@ def merged_orders_view(spark: SparkSession, t: Tables) -> DataFrame:
     return t.sale_orders.withColumn("month", month_start("created_at"))
 
 
-def _tag(t: Tables) -> str:
-    return hashlib.sha1((t.path or "frames").encode()).hexdigest()[:10]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -237,7 +232,7 @@ def maintain(spark: SparkSession, source, views: dict[str, View], job: str,
              out_dir: str | None = None, changes_path: str | None = None,
              files_per_batch: int | None = None) -> ChangeFeedMaintainer:
     t = tables(spark, source)
-    out_dir = out_dir or job_dir(spark, f"{job}/v{STATE_VERSION}-{_tag(t)}")
+    out_dir = out_dir or job_dir(spark, f"{job}/v{STATE_VERSION}", t.path)
     runner = ChangeFeedMaintainer(spark, t, views, out_dir, changes_path, files_per_batch)
     runner.run()
     return runner
