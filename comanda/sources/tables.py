@@ -180,6 +180,10 @@ class Tables:
         return Tables(self.spark, self.path, merged, dict(self._dim_rows),
                       self.frames_given | frozenset(frames))
 
+    def has(self, name: str) -> bool:
+        """True when the table was handed in or can be read from the folder."""
+        return name in self.frames or self.path is not None
+
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
             if self.path is None:

@@ -17,7 +17,8 @@ partitioned by the order's month. Every micro-batch (``foreachBatch``):
    just those month partitions (lineage cut with ``checkpoint()`` first,
    since the same files are read and replaced);
 4. recomputes the maintained tables (merged orders and any rollups) for
-   the touched months and replaces those month partitions.
+   the touched months and replaces those month partitions (a month left
+   without rows is emptied).
 
 A maintained table that does not exist yet is built in full from the merged
 state once the available changes are folded in.
@@ -106,6 +107,8 @@ def _restrict_months(t: Tables, months: list | None) -> Tables:
         return t
     limited = {}
     for name in ("sale_orders", "order_lines", "line_addons", "payments", "delivery_addresses"):
+        if not t.has(name):
+            continue
         df = t.table(name)
         if "month" in df.columns:
             limited[name] = df.where(F.col("month").isin(months))
@@ -136,6 +139,20 @@ def _write_view(df: DataFrame, path: str, dynamic: bool) -> None:
      .parquet(path))
 
 
+def _replace_months(df: DataFrame, path: str, months: list) -> None:
+    """Replace the given month partitions of a maintained table with ``df``'s rows.
+
+    Each touched month is first overwritten empty, then the new rows are
+    appended, so a month left without rows is emptied too (a dynamic
+    overwrite would keep its old files). A failed batch is re-run by the
+    stream and repeats both steps, so no rows are doubled.
+    """
+    empty = df.limit(0).drop("month")
+    for month in months:
+        empty.write.mode("overwrite").parquet(f"{path}/month={month.isoformat()}")
+    df.write.mode("append").partitionBy("month").parquet(path)
+
+
 class ChangeFeedMaintainer:
     """Keeps month-partitioned tables current from the order change feed.
 
@@ -203,7 +220,7 @@ class ChangeFeedMaintainer:
             # Several tables read the same merged orders: materialize them once.
             merged = merged.with_frames(sale_orders=merged.sale_orders.checkpoint())
         for name in existing:
-            _write_view(self.views[name](spark, merged), self.view_path(name), dynamic=True)
+            _replace_months(self.views[name](spark, merged), self.view_path(name), months)
 
     def run(self, checkpoint: str | None = None) -> None:
         """Process every change available now, then stop (re-runnable).

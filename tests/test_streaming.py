@@ -75,3 +75,36 @@ def test_stream_rollups_equal_full_rebuild(spark, sf001, scratch):
     a = cube.withColumn("value", F.round("value", 6))
     b = full.withColumn("value", F.round("value", 6))
     _same(a, b)
+
+
+
+def test_a_month_that_loses_every_row_is_emptied(spark, scratch):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from comanda.sources.tables import frame
+
+    def order(i, created):
+        return {"id": i, "store_id": 1, "channel_id": 1, "created_at": created,
+                "sale_status_desc": "COMPLETED", "total_amount_items": Decimal("10.00"),
+                "total_amount": Decimal("10.00")}
+
+    orders = [order(1, dt.datetime(2026, 1, 10, 12)), order(2, dt.datetime(2026, 1, 11, 12)),
+              order(3, dt.datetime(2026, 2, 10, 12))]
+    lines = [{"id": i, "sale_id": i, "product_id": 1, "quantity": 1.0, "base_price": 10.0,
+              "total_price": 10.0} for i in (1, 2, 3)]
+    t = Tables.from_frames(
+        spark, sale_orders=frame(spark, "sale_orders", orders),
+        order_lines=frame(spark, "order_lines", lines),
+        products=frame(spark, "products", [{"id": 1, "name": "A"}]))
+    feed, out = f"{scratch}/feed", f"{scratch}/state"
+    os.makedirs(feed)
+    before = maintained.stream_product_day_rollup(spark, t, out, feed, 1)
+    assert sorted(r["bucket_day"].month for r in before.collect()) == [1, 1, 2]
+    cancel = [{"change_id": k, "sale_id": k, "changed_at": dt.datetime(2026, 3, 1),
+               "ingested_at": dt.datetime(2026, 3, 1), "sale_status_desc": "CANCELLED",
+               "total_amount": Decimal("10.00")} for k in (1, 2)]
+    frame(spark, "order_changes", cancel).coalesce(1).write.mode("append").parquet(feed)
+    after = maintained.stream_product_day_rollup(spark, t, out, feed, 1)
+    assert [r["bucket_day"] for r in after.collect()] == [dt.date(2026, 2, 10)]
