@@ -40,7 +40,7 @@ from comanda.sources.tables import Tables, schema_of, tables
 
 # Layout version of the stream state (winners and maintained tables); a new
 # layout starts from a fresh folder instead of resuming an older one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 CHANGED_COLUMNS = ["sale_status_desc", "total_amount", "total_discount", "production_seconds",
                    "delivery_seconds"]
