@@ -72,7 +72,7 @@ def daily_peaks(spark: SparkSession, source, scope: Scope | None = None,
 
 def weekly_drops(spark: SparkSession, source, scope: Scope | None = None,
                  pct: float = -20.0, daily_input: DataFrame | None = None) -> DataFrame:
-    """Weeks (from Monday) whose revenue fell ``pct``% or more against the previous observed week."""
+    """Weeks (from Monday) whose revenue fell ``pct``% or more against the last observed week."""
     daily = _daily_input(spark, source, scope, daily_input)
     weeks = daily.groupBy(week_start("day").alias("week_start")).agg(
         F.sum(F.col("revenue").cast("double")).alias("revenue"))

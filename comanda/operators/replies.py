@@ -81,9 +81,9 @@ def parse_insight_replies(spark: SparkSession, source) -> DataFrame:
     empty = F.array().cast("array<string>")
     short = F.when(F.char_length("clean") <= SUMMARY_CHARS, F.col("clean")).otherwise(
         F.concat(F.substring("clean", 1, SUMMARY_CHARS), F.lit("...")))
-    bullets = F.filter(
-        F.transform(_lines(F.col("clean")), lambda line: F.regexp_replace(line, "^[-•0-9. ]+", "")),
-        lambda line: line != "")
+    unmarked = F.transform(_lines(F.col("clean")),
+                           lambda line: F.regexp_replace(line, "^[-•0-9. ]+", ""))
+    bullets = F.filter(unmarked, lambda line: line != "")
 
     def listed(name: str) -> Column:
         return F.when(F.col("parsed"), F.coalesce(F.col(f"doc.{name}"), empty)).otherwise(empty)

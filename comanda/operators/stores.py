@@ -7,11 +7,11 @@ broadcast store dimension; per-store percentiles aggregate map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import (is_cancelled, is_completed, mean, money_sum, money_sum_if,
-                                       month_start, pct, percentile_minutes, ratio, to_day)
+                                       month_start, pct, ratio, to_day)
 from comanda.plans.building import orders_for
 from comanda.plans.scope import Scope
 from comanda.sources.tables import Tables, tables
@@ -22,7 +22,7 @@ def _store_names(t: Tables, *cols: str) -> DataFrame:
                                   F.col("name").alias("store_name"), *cols)
 
 
-def _completed_prep() -> F.Column:
+def _completed_prep() -> Column:
     return F.when(is_completed(), F.col("production_seconds"))
 
 

@@ -122,7 +122,8 @@ def _daily(spark, values, start=dt.datetime(2025, 6, 2, 12), step=1):
 
 
 def test_peak_flags_exactly_twice_the_mean(spark):
-    flagged = [r["flagged"] for r in anomalies.daily_peaks(spark, _daily(spark, [1, 1, 4])).collect()]
+    peaks = anomalies.daily_peaks(spark, _daily(spark, [1, 1, 4])).collect()
+    flagged = [r["flagged"] for r in peaks]
     assert flagged == [False, False, True]
     assert not any(r["flagged"] for r in
                    anomalies.daily_peaks(spark, _daily(spark, [1, 1, 3.9])).collect())

@@ -55,7 +55,8 @@ def insight_by_hand(text):
 def test_anomaly_replies_match_plain_parsing(spark, folder):
     from conftest import data_root
     path = f"{data_root()}/{folder}"
-    got = {r["reply_id"]: tuple(r)[1:] for r in replies.parse_anomaly_replies(spark, path).collect()}
+    parsed = replies.parse_anomaly_replies(spark, path).collect()
+    got = {r["reply_id"]: tuple(r)[1:] for r in parsed}
     rows = spark.read.parquet(f"{path}/model_replies.parquet").where("kind = 'anomaly'").collect()
     assert len(got) == len(rows) > 0
     for row in rows:
@@ -80,10 +81,12 @@ def test_hand_made_replies(spark):
     from comanda.sources.tables import Tables, frame
     # Made-up model replies for the test, with fences, a cut-off object and bullets.
     rows = [
-        {"reply_id": 1, "kind": "insight", "text": '```json\n{"summary": "ok", "improvements": ["a"]}\n```'},
+        {"reply_id": 1, "kind": "insight",
+         "text": '```json\n{"summary": "ok", "improvements": ["a"]}\n```'},
         {"reply_id": 2, "kind": "insight", "text": '{"summary": "cut'},
         {"reply_id": 3, "kind": "insight", "text": "- um\n* dois\n2. três\n\n"},
-        {"reply_id": 4, "kind": "anomaly", "text": "Resumo: x\nQUEDA SEMANAL: detectada\nqueda_semanal: NÃO DETECTADA"},
+        {"reply_id": 4, "kind": "anomaly",
+         "text": "Resumo: x\nQUEDA SEMANAL: detectada\nqueda_semanal: NÃO DETECTADA"},
     ]
     t = Tables.from_frames(spark, model_replies=frame(spark, "model_replies", rows))
     ins = {r["reply_id"]: r for r in replies.parse_insight_replies(spark, t).collect()}
