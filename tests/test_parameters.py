@@ -37,8 +37,10 @@ def test_scoped_orders_lists_and_exact_status(spark, sf001):
 def test_find_channels_ignores_case_of_the_fragment(spark, sf001):
     names = [r["name"] for r in spark.read.parquet(f"{sf001}/channels.parquet").collect()]
     fragment = names[0][:3]
-    lower = {r["id"] for r in catalog.find_channels(spark, sf001, fragment.lower(), False).collect()}
-    upper = {r["id"] for r in catalog.find_channels(spark, sf001, fragment.upper(), False).collect()}
+    def ids(text):
+        return {r["id"] for r in catalog.find_channels(spark, sf001, text, False).collect()}
+
+    lower, upper = ids(fragment.lower()), ids(fragment.upper())
     assert lower == upper and lower
     delivery_only = catalog.find_channels(spark, sf001).collect()
     assert all("balcão" not in r["name"].lower() for r in delivery_only)
