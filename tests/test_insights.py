@@ -6,6 +6,8 @@ import csv
 import io
 import math
 
+import pytest
+
 from comanda.operators import delivery, insights, products, sales
 from comanda.plans.scope import Scope
 
@@ -35,7 +37,10 @@ def _check(rows, frame):
         assert all(_cell_equal(a, b) for a, b in zip(got, want)), (got, want)
 
 
-def test_payload_matches_operators(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_matches_operators(spark, folder):
+    from conftest import data_root
+    sf001 = f"{data_root()}/{folder}"
     payloads = {r["store_id"]: r for r in insights.insight_payload(spark, sf001).collect()}
     store_ids = {r["store_id"] for r in spark.read.parquet(f"{sf001}/sale_orders.parquet")
                  .select("store_id").distinct().collect()}
