@@ -208,3 +208,28 @@ def test_rollup_paths_equal_raw_paths(spark, sf001):
             a, b = normalize(from_rollup.collect()), normalize(from_raw.collect())
             assert len(a) == len(b) > 0
             assert all(_close(x, y) for ra, rb in zip(a, b) for x, y in zip(ra, rb))
+
+
+def test_change_merge_ties_replays_nulls_and_unknown_orders(spark, scratch):
+    from comanda.streaming import changes
+
+    at = dt.datetime(2025, 6, 3, 9)
+
+    def change(cid, sale, when, status, amount, delivery_seconds=None):
+        return {"change_id": cid, "sale_id": sale, "changed_at": when, "ingested_at": when,
+                "sale_status_desc": status, "total_amount": Decimal(amount),
+                "delivery_seconds": delivery_seconds}
+
+    feed = [change(10, 1, at, "CANCELLED", "1.00"), change(11, 1, at, "COMPLETED", "2.00"),
+            change(11, 1, at, "COMPLETED", "2.00"),
+            change(9, 1, at - dt.timedelta(days=1), "PENDING", "3.00"),
+            change(12, 99, at, "CANCELLED", "4.00"),
+            change(13, 2, at, "COMPLETED", "5.00", None)]
+    t = tables_of(spark, [order(1), order(2, delivery_seconds=600), order(3)])
+    t = t.with_frames(order_changes=frame(spark, "order_changes", feed))
+    merged = {r["id"]: r for r in changes.upsert_order_changes(spark, t, scratch).collect()}
+    assert sorted(merged) == [1, 2, 3]
+    assert (merged[1]["sale_status_desc"], merged[1]["total_amount"],
+            merged[1]["last_change_id"]) == ("COMPLETED", Decimal("2.00"), 11)
+    assert merged[2]["delivery_seconds"] is None and merged[2]["last_change_id"] == 13
+    assert merged[3]["last_change_id"] is None and merged[3]["total_amount"] == Decimal("10.00")
