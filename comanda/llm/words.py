@@ -59,6 +59,13 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
     at a separator.
     """
     data, offsets = text_buffers(texts)
+    words, places = located_words(data, offsets, separators)
+    return words, np.searchsorted(places, offsets)
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray,
+                  separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte's place of every word in the given texts."""
     hashes, places = [], []
     begin, end, size = (int(offsets[0]), int(offsets[-1]), BLOCK_BYTES) if len(offsets) > 1 else (0, 0, 0)
     while begin < end:
@@ -86,8 +93,8 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
             places.append(starts + begin)
         begin, size = stop, BLOCK_BYTES
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def rolling(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
