@@ -90,7 +90,6 @@ class WordEncoder:
         self.learn(set().union(*marked) - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in marked]
 
-
     def decode(self, ids: np.ndarray) -> str | None:
         """The text of identifiers that ``encode`` gave."""
         if not hasattr(self, "spelled"):
@@ -154,9 +153,13 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     return plain.mapInArrow(run, StructType([*plain.schema.fields, StructField("text", StringType())]))
 
 
-def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's identifiers, their number, and the CRC-32 of the text decoded from them."""
-    model = read_model()
-    decoded = decode_pieces(encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), model)
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, n_pieces, pieces and decoded_crc32, the CRC-32 of the text decoded from the pieces."""
+    decoded = decode_pieces(encode_texts(docs, model), model)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
                           F.crc32(F.encode("text", "UTF-8")).alias("decoded_crc32"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's identifiers, their number, and the checksum of the text decoded from them."""
+    return round_trip(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_model())

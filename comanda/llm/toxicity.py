@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from comanda.llm.words import NOT_ALPHANUMERIC, word_hashes
 
+#: The order of the chain: toxicity is predicted with the quality known so far.
+LABELS = ("quality", "toxic")
 TRAINING_ROWS = 20_000
 FOLDS = 5
 #: Words whose share among positive and negative rows differs by so many standard errors enter a model.
@@ -160,9 +162,8 @@ def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[st
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's probabilities of good quality and of toxicity, and the verdict at one half."""
+    """Every document's probabilities of good quality and of toxicity, and the verdict: toxic above one half."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    chain = ("quality", "toxic")
-    models = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), chain)
-    scores = score_documents(docs, models, chain)
-    return scores.select("doc_id", "p_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+    models = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), LABELS)
+    scores = score_documents(docs, models, LABELS)
+    return scores.select("doc_id", "p_quality", "p_toxic", (F.col("p_toxic") > 0.5).alias("toxic"))
