@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.words import SHINGLE_WORDS, mix, rolling, shingle_sets, word_hashes
+from comanda.llm.words import SHINGLE_WORDS, mix, rolling, shingle_sets, small_batches, word_hashes
 
 HASHES = 64
 SMALLEST = 16
@@ -35,11 +35,10 @@ _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 class ItemIndex:
     """MinHash values and exact shingles of one block of benchmark items."""
 
-    def __init__(self, ids: list, texts: list[str | None]):
-        words = np.diff(word_hashes(pa.array(texts, pa.string()))[1])
-        sets = shingle_sets(pa.array(texts, pa.string()))
-        kept = [(i, s) for i, s, n in zip(ids, sets, words) if n >= SHINGLE_WORDS]
-        self.ids, self.sets = [i for i, _ in kept], [s for _, s in kept]
+    def __init__(self, ids: pa.Array, texts: pa.Array):
+        words = np.diff(word_hashes(texts)[1])
+        kept = [(i, s) for i, (s, n) in enumerate(zip(shingle_sets(texts), words)) if n >= SHINGLE_WORDS]
+        self.ids, self.sets = ids.take(pa.array([i for i, _ in kept], pa.int64())), [s for _, s in kept]
         #: By size of the partition's largest set and by hash function: value -> items.
         self.places: dict[int, list[dict[int, list[int]]]] = {}
         for item, own in enumerate(self.sets):
@@ -110,22 +109,19 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_containment: float
     place = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = []
     for number in range(blocks):
-        rows = items.where(place == number).distinct().collect()
-        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows])
+        rows = items.where(place == number).distinct().toArrow()
+        index = ItemIndex(*(pa.concat_arrays([*rows[c].chunks, pa.nulls(0, rows[c].type)]) for c in ("item_id", "text")))
         known = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             index = known.value
-            for batch in batches:
-                for begin in range(0, len(batch), 500):
-                    part = batch.slice(begin, 500)
-                    hits = index.search(part["text"], min_containment)
-                    at, item, share, word = zip(*hits) if hits else ((), (), (), ())
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(pa.array(at, pa.int64())), pa.array([index.ids[i] for i in item]),
-                         pa.array(share, pa.float64()), pa.array(word, pa.int64())] if hits else
-                        [part["doc_id"].slice(0, 0), pa.nulls(0), pa.nulls(0, pa.float64()), pa.nulls(0, pa.int64())],
-                        ["doc_id", "item_id", "containment", "first_word"])
+            for batch in small_batches(batches, 500):
+                hits = index.search(batch["text"], min_containment)
+                at, item, share, word = zip(*hits) if hits else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(at, pa.int64())), index.ids.take(pa.array(item, pa.int64())),
+                     pa.array(share, pa.float64()), pa.array(word, pa.int64())],
+                    ["doc_id", "item_id", "containment", "first_word"])
 
         found.append(texts.mapInArrow(search, schema))
     return reduce(DataFrame.union, found)

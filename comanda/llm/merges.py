@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 #: Entries after which a cache of pairs or words starts anew.
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 300_000
 
 
 def merge(symbols: Sequence, rank: Callable) -> list:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from comanda.llm.components import components
 from comanda.llm.storage import stored
-from comanda.llm.words import mix, shingle_sets
+from comanda.llm.words import mix, shingle_sets, small_batches
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -52,7 +52,7 @@ def leading(size: int, min_percent: int) -> int:
 
 def _signatures(min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, sums, mixed, firsts = [], [], [], []
             for own in shingle_sets(batch["text"]):
                 sizes.append(len(own))
@@ -69,7 +69,7 @@ def _signatures(min_percent: int):
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = pa.array([own.tobytes() for own in shingle_sets(batch["text"])], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.words import SPACE, located_words, mix, text_buffers
+from comanda.llm.words import SPACE, located_words, mix, small_batches, text_buffers
 
 MIN_WORDS = 40
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -73,7 +73,7 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     doc_id or text have no spans here.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = sentence_spans(batch["text"], min_words)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(found["span_text"])), pa.array(found["first"].astype(np.int32)),
@@ -105,7 +105,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     joined = joined.join(places.withColumnRenamed("doc_id", "key"), "key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, counts, gone = batch["text"].to_pylist(), [], []
             found = sentence_spans(batch["text"], min_words)
             _, offsets = text_buffers(batch["text"])

@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor
 
 from comanda.llm.merges import CACHE_ENTRIES, Neighbours
+from comanda.llm.words import small_batches
 
 MARK = "▁"
 _LETTER, _OTHER = r"[^\W\d_¹²³]", rf"(?:[^\w{MARK}\n]|[\d_¹²³])"
@@ -123,14 +124,12 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(model)
-        for batch in batches:
-            for begin in range(0, len(batch), 1000):
-                part = batch.slice(begin, 1000)
-                ids = encoder.encode(part["text"].to_pylist())
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "pieces"])
+        for batch in small_batches(batches):
+            ids = encoder.encode(batch["text"].to_pylist())
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "pieces"])
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, docs.select("doc_id").schema.add("pieces", ArrayType(IntegerType())))
@@ -143,11 +142,9 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(model)
-        for batch in batches:
-            for begin in range(0, len(batch), 1000):
-                part = batch.slice(begin, 1000)
-                texts = [None if not x.is_valid else encoder.decode(x.values.to_numpy()) for x in part["pieces"]]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+        for batch in small_batches(batches):
+            texts = [None if not x.is_valid else encoder.decode(x.values.to_numpy()) for x in batch["pieces"]]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
     plain = encoded.drop("text")
     return plain.mapInArrow(run, StructType([*plain.schema.fields, StructField("text", StringType())]))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.words import NOT_ALPHANUMERIC, word_hashes
+from comanda.llm.words import NOT_ALPHANUMERIC, small_batches, word_hashes
 
 #: The order of the chain: toxicity is predicted with the quality known so far.
 LABELS = ("quality", "toxic")
@@ -27,19 +27,39 @@ TRAINING_ROWS = 20_000
 FOLDS = 5
 #: Words whose share among positive and negative rows differs by so many standard errors enter a model.
 LEAST_SCORE = 4.0
+LEAST_ROWS = 3
 MOST_WORDS = 500
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text number, word hash) of every distinct word of each text."""
     words, begins = word_hashes(texts, NOT_ALPHANUMERIC)
-    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    return distinct_pairs(np.repeat(np.arange(len(begins) - 1), np.diff(begins)), words)
+
+
+def distinct_pairs(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((words, text))
     text, words = text[order], words[order]
     fresh = np.r_[True, (text[1:] != text[:-1]) | (words[1:] != words[:-1])][:len(text)]
     return text[fresh], words[fresh]
 
 
+def repeated_values(values: np.ndarray, times: int) -> np.ndarray:
+    """The values that occur at least so many times, in ascending order."""
+    ordered = np.sort(values)
+    return np.unique(ordered[times - 1:][ordered[times - 1:] == ordered[:len(ordered) - times + 1]])
+
+
+def numbered(words: np.ndarray, text: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, place in ``known``) of the known words, part by part."""
+    for begin in range(0, len(words) + 1, 1 << 18):
+        part = words[begin:begin + (1 << 18)]
+        at = np.searchsorted(known, part).astype(np.int32)
+        there = at < len(known)
+        there[there] = known[at[there]] == part[there]
+        yield text[begin:begin + (1 << 18)][there], at[there]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -51,45 +71,58 @@ class WordModel:
     words: np.ndarray
     weights: np.ndarray
 
-    def features(self, count: int, text: np.ndarray, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        table = np.zeros((count, len(self.words)))
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            there = self.words[at] == words
-            table[text[there], at[there]] = 1
-        return np.hstack([table, earlier, np.ones((count, 1))])
-
     def predict(self, count: int, text: np.ndarray, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return sigmoid(self.features(count, text, words, earlier) @ self.weights)
+        """Probabilities of ``count`` texts; ``text`` and ``words`` list each text's distinct words."""
+        size = len(self.words)
+        total = earlier @ self.weights[size:-1] + self.weights[-1]
+        if size:
+            at = np.minimum(np.searchsorted(self.words, words), size - 1)
+            there = self.words[at] == words
+            total += np.bincount(text[there], weights=self.weights[at[there]], minlength=count)
+        return sigmoid(total)
 
 
-def fit(count: int, text: np.ndarray, words: np.ndarray, earlier: np.ndarray, label: np.ndarray) -> WordModel:
-    """Choose the telling words and fit their weights by Newton steps with an L2 penalty."""
-    known, column, rows = np.unique(words, return_inverse=True, return_counts=True)
-    hits = np.bincount(column, weights=label[text], minlength=len(known))
+def telling_words(count: int, text: np.ndarray, words: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The words (small numbers here) whose shares among positive and negative rows differ most."""
+    rows = np.bincount(words)
+    hits = np.bincount(words, weights=label[text])
     positive = max(label.sum(), 1)
     negative = max(count - label.sum(), 1)
     pooled = rows / max(count, 1)
     error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / positive + 1 / negative))
     score = np.abs(hits / positive - (rows - hits) / negative) / error
-    chosen = np.flatnonzero((score >= LEAST_SCORE) & (rows >= 3))
-    chosen = np.sort(chosen[np.argsort(-score[chosen], kind="stable")[:MOST_WORDS]])
-    model = WordModel(known[chosen], np.zeros(len(chosen) + earlier.shape[1] + 1))
-    x = model.features(count, text, words, earlier)
-    penalty = np.r_[np.full(x.shape[1] - 1, 0.5), 1e-6]
+    chosen = np.flatnonzero((score >= LEAST_SCORE) & (rows >= LEAST_ROWS))
+    return np.sort(chosen[np.argsort(-score[chosen], kind="stable")[:MOST_WORDS]])
+
+
+def fit(count: int, text: np.ndarray, words: np.ndarray, earlier: np.ndarray, label: np.ndarray) -> WordModel:
+    """Choose the telling words and fit their weights by Newton steps with an L2 penalty."""
+    chosen = telling_words(count, text, words, label)
+    size = len(chosen) + earlier.shape[1] + 1
+    x = np.zeros((count, size), np.float32)
+    column = np.full(int(words.max(initial=0)) + 1, -1)
+    column[chosen] = np.arange(len(chosen))
+    there = column[words] >= 0
+    x[text[there], column[words[there]]] = 1
+    x[:, len(chosen):-1] = earlier
+    x[:, -1] = 1
+    weights, penalty = np.zeros(size), np.r_[np.full(size - 1, 0.5), 1e-6]
     for _ in range(15):
-        p = sigmoid(x @ model.weights)
-        slope = x.T @ (p - label) + penalty * model.weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for begin in range(0, count, 2_000):
+            part = x[begin:begin + 2_000].astype(float)
+            p = sigmoid(part @ weights)
+            slope += part.T @ (p - label[begin:begin + 2_000])
+            curve += (part * (p * (1 - p))[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
-        model.weights -= np.clip(step, -4, 4)
+        weights -= np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-5:
             break
-    return model
+    return WordModel(chosen, weights)
 
 
 def fit_chain(count: int, text: np.ndarray, words: np.ndarray, labels: np.ndarray) -> list[WordModel]:
-    """One model for each column of ``labels``, in order."""
+    """One model for each column of ``labels``, in order. Words are numbered from 0."""
     fold = np.arange(count) % FOLDS
     earlier, models = np.zeros((count, 0)), []
     for label in labels.T:
@@ -114,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int =
     sample = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text, found = distinct_words(batch["text"])
             ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))
@@ -127,8 +160,11 @@ def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int =
         return [WordModel(np.zeros(0, np.uint64), np.zeros(k + 1)) for k in range(len(chain))]
     lists = table["words"].combine_chunks()
     lengths = np.diff(lists.offsets.to_numpy())
-    return fit_chain(table.num_rows, np.repeat(np.arange(table.num_rows), lengths),
-                     lists.flatten().to_numpy().view(np.uint64), np.column_stack([table[c].to_numpy() for c in chain]))
+    words = lists.flatten().to_numpy().view(np.uint64)
+    known = repeated_values(words, LEAST_ROWS)
+    text, number = (np.concatenate(x) for x in zip(*numbered(words, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), known)))
+    models = fit_chain(len(lengths), text, number, np.column_stack([table[c].to_numpy() for c in chain]))
+    return [WordModel(known[m.words], m.weights) for m in models]
 
 
 def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[str]) -> DataFrame:
@@ -144,12 +180,11 @@ def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unique(np.concatenate([m.words for m in models]))
-        for batch in batches:
+        for batch in small_batches(batches):
             words, begins = word_hashes(batch["text"], NOT_ALPHANUMERIC)
-            text = np.repeat(np.arange(len(batch)), np.diff(begins))
-            if len(wanted):
-                own = wanted[np.minimum(np.searchsorted(wanted, words), len(wanted) - 1)] == words
-                text, words = text[own], words[own]
+            found = numbered(words, np.repeat(np.arange(len(batch)), np.diff(begins)), wanted)
+            text, words = distinct_pairs(*map(np.concatenate, zip(*found)))
+            words = wanted[words]
             earlier = np.zeros((len(batch), 0))
             for model in models:
                 earlier = np.column_stack([earlier, model.predict(len(batch), text, words, earlier)])

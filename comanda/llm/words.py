@@ -41,6 +41,13 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of bounded length, so that arrays made from a part stay small."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
+
+
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offset of each text; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
