@@ -19,29 +19,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.words import NOT_ALPHANUMERIC, small_batches, word_hashes
+from comanda.llm.words import LOWER, NOT_ALPHANUMERIC, located_words, mix, small_batches, text_buffers
 
 #: The order of the chain: toxicity is predicted with the quality known so far.
 LABELS = ("quality", "toxic")
 TRAINING_ROWS = 20_000
 FOLDS = 5
+STEM_BYTES = 5
 #: Words whose share among positive and negative rows differs by so many standard errors enter a model.
 LEAST_SCORE = 4.0
 LEAST_ROWS = 3
 MOST_WORDS = 500
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, word hash) of every distinct word of each text."""
-    words, begins = word_hashes(texts, NOT_ALPHANUMERIC)
-    return distinct_pairs(np.repeat(np.arange(len(begins) - 1), np.diff(begins)), words)
+def distinct_pairs(text: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((signs, text))
+    text, signs = text[order], signs[order]
+    fresh = np.r_[True, (text[1:] != text[:-1]) | (signs[1:] != signs[:-1])][:len(text)]
+    return text[fresh], signs[fresh]
 
 
-def distinct_pairs(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((words, text))
-    text, words = text[order], words[order]
-    fresh = np.r_[True, (text[1:] != text[:-1]) | (words[1:] != words[:-1])][:len(text)]
-    return text[fresh], words[fresh]
+def text_signs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) of each text's distinct words and of the stems that it repeats.
+
+    A stem is the first ``STEM_BYTES`` bytes of a word. Insults inflect, and one
+    mention is often a quotation, so stems count from the second and third time.
+    """
+    data, offsets = text_buffers(texts)
+    words, places = located_words(data, offsets, NOT_ALPHANUMERIC)
+    text = np.searchsorted(offsets, places, side="right") - 1
+    stems, inside = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
+    for k in range(STEM_BYTES):
+        at = np.minimum(places + k, offsets[-1] - 1)
+        inside &= (places + k < offsets[text + 1]) & ~NOT_ALPHANUMERIC[data[at]]
+        stems = mix(stems + np.where(inside, LOWER[data[at]], 0).astype(np.uint64) + np.uint64(1))
+    order = np.lexsort((stems, text))
+    own, stems = text[order], stems[order]
+    signs = [(text, words)]
+    for times in (2, 3):
+        again = (own[times - 1:] == own[:1 - times]) & (stems[times - 1:] == stems[:1 - times])
+        signs.append((own[times - 1:][again], mix(stems[times - 1:][again] + np.uint64(times))))
+    return distinct_pairs(*map(np.concatenate, zip(*signs)))
 
 
 def repeated_values(values: np.ndarray, times: int) -> np.ndarray:
@@ -148,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int =
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, found = distinct_words(batch["text"])
+            text, found = text_signs(batch["text"])
             ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in chain], lists], [*chain, "words"])
@@ -179,12 +197,8 @@ def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[st
     packed = plain.select(F.struct(*columns).alias("row"), F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unique(np.concatenate([m.words for m in models]))
         for batch in small_batches(batches):
-            words, begins = word_hashes(batch["text"], NOT_ALPHANUMERIC)
-            found = numbered(words, np.repeat(np.arange(len(batch)), np.diff(begins)), wanted)
-            text, words = distinct_pairs(*map(np.concatenate, zip(*found)))
-            words = wanted[words]
+            text, words = text_signs(batch["text"])
             earlier = np.zeros((len(batch), 0))
             for model in models:
                 earlier = np.column_stack([earlier, model.predict(len(batch), text, words, earlier)])

@@ -36,6 +36,8 @@ _POWER = _powers(_BASE, 1 << _LOW_BITS)
 _HIGH_BASE = pow(_BASE, 1 << _LOW_BITS, 1 << 64)
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
+#: Every byte, A-Z as a-z.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Bytes between words: ASCII white space, or everything ASCII but letters and digits.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
