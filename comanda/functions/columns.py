@@ -47,6 +47,11 @@ def money_sum_if(cond: Column, c: str | Column) -> Column:
     return money_sum(F.when(cond, col(c)))
 
 
+def cents(c: Column) -> Column:
+    """Money as whole cents in a double: exact, so that ratios at a bound come out exactly."""
+    return (c * 100).cast("decimal(38,0)").cast("double")
+
+
 def ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
     """num / den as double; ``default`` when den is 0 or null."""
     value = F.try_divide(num.cast("double"), den.cast("double"))

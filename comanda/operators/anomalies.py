@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import money_sum, month_start, to_day, week_start
+from comanda.functions.columns import cents, money_sum, month_start, to_day, week_start
 from comanda.plans.building import counted_lines, orders_for
 from comanda.plans.scope import Scope
+from comanda.session import work_dir
 from comanda.sources.tables import tables
 
 
@@ -37,7 +38,7 @@ def anomaly_product_input(spark: SparkSession, source, scope: Scope | None = Non
 
 
 def _daily(daily_input: DataFrame) -> DataFrame:
-    return daily_input.groupBy("day").agg(F.sum(F.col("revenue").cast("double")).alias("revenue"),
+    return daily_input.groupBy("day").agg(money_sum("revenue").alias("revenue"),
                                           F.sum("orders").cast("bigint").alias("orders"))
 
 
@@ -57,9 +58,12 @@ def daily_peaks(spark: SparkSession, source, scope: Scope | None = None,
     """
     days = _daily(_daily_input(spark, source, scope, daily_input))
     everything = Window.partitionBy()
-    stats = (days.withColumn("mean_revenue", F.avg("revenue").over(everything))
+    total, count = F.sum(cents(F.col("revenue"))).over(everything), F.count("revenue").over(everything)
+    stats = (days.withColumn("multiple", F.try_divide(cents(F.col("revenue")) * count, total))
+             .withColumn("revenue", F.col("revenue").cast("double"))
+             .withColumn("mean_revenue", total / count / 100)
              .withColumn("std_revenue", F.stddev_samp("revenue").over(everything)))
-    multiple = F.try_divide(F.col("revenue"), F.col("mean_revenue"))
+    multiple = F.col("multiple")
     return stats.select(
         "day", "revenue", "orders", "mean_revenue", "std_revenue",
         F.when(F.col("std_revenue") != 0,
@@ -75,16 +79,17 @@ def weekly_drops(spark: SparkSession, source, scope: Scope | None = None,
     """Weeks (from Monday) whose revenue fell ``pct``% or more against the last observed week."""
     daily = _daily_input(spark, source, scope, daily_input)
     weeks = daily.groupBy(week_start("day").alias("week_start")).agg(
-        F.sum(F.col("revenue").cast("double")).alias("revenue"))
+        money_sum("revenue").alias("revenue"))
     prev = F.lag("revenue").over(Window.orderBy("week_start"))
     with_prev = weeks.withColumn("prev_revenue", prev)
     change = F.when(F.col("prev_revenue") != 0,
-                    F.lit(100.0) * (F.col("revenue") - F.col("prev_revenue"))
-                    / F.col("prev_revenue"))
+                    F.lit(100.0) * cents(F.col("revenue") - F.col("prev_revenue"))
+                    / cents(F.col("prev_revenue")))
     return (with_prev.withColumn("change_pct", change)
             .withColumn("flagged", F.coalesce(F.col("change_pct") <= F.lit(float(pct)),
                                               F.lit(False)))
-            .select("week_start", "revenue", "prev_revenue", "change_pct", "flagged")
+            .select("week_start", F.col("revenue").cast("double").alias("revenue"),
+                    F.col("prev_revenue").cast("double").alias("prev_revenue"), "change_pct", "flagged")
             .orderBy("week_start"))
 
 
@@ -94,9 +99,9 @@ def store_growth_candidates(spark: SparkSession, source, scope: Scope | None = N
     """Every flagged store with its mean month-on-month growth (before the top-k cut)."""
     daily = _daily_input(spark, source, scope, daily_input)
     months = daily.groupBy("store_id", month_start("day").alias("month")).agg(
-        F.sum(F.col("revenue").cast("double")).alias("revenue"))
+        money_sum("revenue").alias("revenue"))
     prev = F.lag("revenue").over(Window.partitionBy("store_id").orderBy("month"))
-    growth = F.when(prev > 0, F.lit(100.0) * (F.col("revenue") - prev) / prev)
+    growth = F.when(prev > 0, F.lit(100.0) * cents(F.col("revenue") - prev) / cents(prev))
     per_store = months.withColumn("growth", growth).groupBy("store_id").agg(
         F.avg("growth").alias("avg_growth_pct"), F.count(F.lit(1)).cast("int").alias("months"))
     return per_store.where((F.col("months") >= min_months) & F.col("avg_growth_pct").isNotNull()
@@ -157,6 +162,7 @@ def anomaly_report(spark: SparkSession, source, scope: Scope | None = None) -> D
     detectors and their top-k cuts do not re-scan the orders and lines.
     """
     t = tables(spark, source)
+    work_dir(spark)
     daily = anomaly_daily_input(spark, t, scope).checkpoint()
     peaks = daily_peaks(spark, t, scope, daily_input=daily).where("flagged")
     drops = weekly_drops(spark, t, scope, daily_input=daily).where("flagged")

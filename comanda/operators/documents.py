@@ -27,7 +27,7 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
 
     Lines and add-ons are ordered by id inside the document; the address is
     the order's address row with the smallest id; ``total_seconds`` adds
-    preparation and delivery time (null parts count as zero).
+    preparation and delivery time (null when either is missing).
     """
     t = tables(spark, source)
     items = t.dim("addon_items").select(F.col("id").alias("item_id"),
@@ -35,7 +35,7 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
     addons = (t.line_addons.join(items, "item_id", "left")
               .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct(
                   F.col("id").alias("addon_id"), "item_name", "quantity", "price",
-                  addon_kind(F.col("price")).alias("kind"),
+                  addon_kind(F.col("additional_price")).alias("kind"),
                   "parent_addon_id"))).alias("addons")))
     products = t.dim("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
@@ -63,8 +63,7 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
     docs = (orders.join(stores, "store_id", "left").join(channels, "channel_id", "left")
             .join(lines, "sale_id", "left").join(payments, "sale_id", "left")
             .join(addresses, "sale_id", "left"))
-    total = (F.coalesce("production_seconds", F.lit(0))
-             + F.coalesce("delivery_seconds", F.lit(0)))
+    total = F.col("production_seconds") + F.col("delivery_seconds")
     return docs.select(
         "sale_id", "created_at", "store_id", "store_name", "channel_id", "channel_name",
         "sale_status_desc", "customer_name", "total_amount_items", "total_discount",

@@ -75,8 +75,9 @@ def parse_insight_replies(spark: SparkSession, source) -> DataFrame:
     replies = tables(spark, source).model_replies.where(F.col("kind") == "insight")
     clean = clean_reply(F.col("text"))
     staged = replies.select("reply_id", "store_id", clean.alias("clean"))
-    is_object = (F.json_object_keys("clean").isNotNull()
-                 & F.col("clean").endswith("}"))
+    # Read as the only element of a list, so text behind the object makes it invalid.
+    elements = F.from_json(F.concat(F.lit("["), "clean", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = F.col("clean").startswith("{") & F.col("clean").endswith("}") & (F.size(elements) == 1) & elements[0].isNotNull()
     doc = F.from_json("clean", INSIGHT_SCHEMA)
     empty = F.array().cast("array<string>")
     short = F.when(F.char_length("clean") <= SUMMARY_CHARS, F.col("clean")).otherwise(

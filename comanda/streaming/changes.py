@@ -6,22 +6,21 @@ state is decided by its winning change, the one with the greatest
 idempotent, so arrival order, micro-batch boundaries, exact replays and a
 batch re-run after a restart all give the same state.
 
-The stream keeps one small state table, the winning change per order,
-partitioned by the order's month. Every micro-batch (``foreachBatch``):
+The stream keeps one small state table, the winning changes of every batch,
+partitioned by batch and the order's month. Every micro-batch (``foreachBatch``):
 
 1. folds its changes into per-order winners (partial aggregation, so an
    order changed many times costs one row per task);
 2. finds the months of the touched orders by joining the order keys,
    ignoring changes of unknown orders;
-3. merges them with the stored winners of those months only and rewrites
-   just those month partitions (lineage cut with ``checkpoint()`` first,
-   since the same files are read and replaced);
+3. writes them to a folder of its own batch number, by month, so that a batch
+   run again after a stop replaces only its own changes;
 4. recomputes the maintained tables (merged orders and any rollups) for
    the touched months and replaces those month partitions (a month left
    without rows is emptied).
 
-A maintained table that does not exist yet is built in full from the merged
-state once the available changes are folded in.
+A maintained table that does not exist yet is built in full by the first
+micro-batch, from the state that it leaves.
 
 Late rows are never dropped: a change weeks late simply re-opens its month.
 """
@@ -35,13 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import month_start
-from comanda.session import job_dir, work_dir
+from comanda.session import job_dir, run_dir, work_dir
 from comanda.sources.tables import Tables, schema_of, tables
 
-# Layout version of the stream state (winners and maintained tables); a new
-# layout starts from a fresh folder instead of resuming an older one.
-STATE_VERSION = 3
-
 CHANGED_COLUMNS = ["sale_status_desc", "total_amount", "total_discount", "production_seconds",
                    "delivery_seconds"]
 ORDER_COLUMNS = schema_of("sale_orders").fieldNames()
@@ -129,7 +124,7 @@ def _merged_tables(spark: SparkSession, t: Tables, wins_path: str,
     wins = spark.read.parquet(wins_path)
     if months is not None:
         wins = wins.where(F.col("month").isin(months))
-    merged = apply_winners(scoped.sale_orders, wins.drop("month"))
+    merged = apply_winners(scoped.sale_orders, winners(wins))
     return scoped.with_frames(sale_orders=merged)
 
 
@@ -177,9 +172,8 @@ class ChangeFeedMaintainer:
     def initialize(self) -> None:
         """Build in full every maintained table that does not exist yet.
 
-        It runs after the stream has drained, so a cold start builds each
-        table once from the merged state instead of building it and then
-        rebuilding every month the first micro-batch touches.
+        The first micro-batch builds them from the state that it leaves; a feed
+        without changes leaves that to the end of the run.
         """
         missing = [n for n in self.views if not _exists(self.spark, self.view_path(n))]
         if not missing:
@@ -205,14 +199,12 @@ class ChangeFeedMaintainer:
         months = [r["month"] for r in fresh.select("month").distinct().collect()]
         if not months:
             return
-        if _exists(spark, self.wins_path):
-            stored = spark.read.parquet(self.wins_path).where(F.col("month").isin(months))
-            both = stored.unionByName(fresh.select(*stored.columns))
-        else:
-            both = fresh
-        merged_wins = winners(both, ("sale_id", "month")).checkpoint()
-        _write_view(merged_wins, self.wins_path, dynamic=True)
+        # Each batch lands in its own folder: a batch that is stopped and run again
+        # replaces only its own changes, and earlier ones are never rewritten.
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month")
+         .parquet(f"{self.wins_path}/batch={batch_id}"))
         existing = [n for n in self.views if _exists(spark, self.view_path(n))]
+        self.initialize()
         if not existing:
             return
         merged = _merged_tables(spark, self.t, self.wins_path, months)
@@ -225,8 +217,8 @@ class ChangeFeedMaintainer:
     def run(self, checkpoint: str | None = None) -> None:
         """Process every change available now, then stop (re-runnable).
 
-        Tables that do not exist yet are built in full once the available
-        changes are folded in; existing ones are updated month by month.
+        Tables that do not exist yet are built in full; existing ones are
+        updated month by month.
         """
         reader = self.spark.readStream.schema(schema_of("order_changes"))
         if self.files_per_batch:
@@ -234,7 +226,8 @@ class ChangeFeedMaintainer:
         if self.changes_path:
             stream = reader.parquet(self.changes_path)
         else:
-            stream = reader.option("pathGlobFilter", "order_changes.parquet").parquet(self.t.path)
+            # As a pattern the path may name one file or a folder of part files.
+            stream = reader.parquet(f"{self.t.path}/{{order_changes.parquet}}")
         query = (stream.writeStream.foreachBatch(self.apply_batch)
                  .option("checkpointLocation", checkpoint or f"{self.out_dir}/_checkpoint")
                  .trigger(availableNow=True).start())
@@ -249,7 +242,7 @@ def maintain(spark: SparkSession, source, views: dict[str, View], job: str,
              out_dir: str | None = None, changes_path: str | None = None,
              files_per_batch: int | None = None) -> ChangeFeedMaintainer:
     t = tables(spark, source)
-    out_dir = out_dir or job_dir(spark, f"{job}/v{STATE_VERSION}", t.path)
+    out_dir = out_dir or run_dir(spark, job)
     runner = ChangeFeedMaintainer(spark, t, views, out_dir, changes_path, files_per_batch)
     runner.run()
     return runner

@@ -2,8 +2,9 @@
 
 Each query runs the stream until no change is left (``availableNow``) and
 returns the maintained table. The stream state (its checkpoint, the winning
-change per order and the tables) lives under the shared work folder, so a
-second call resumes where the first stopped instead of starting over.
+changes and the tables) lives in ``out_dir``, so a second call with the same
+folder resumes where the first stopped. Without one, each call starts in a
+fresh folder under the shared work folder.
 """
 
 from __future__ import annotations

@@ -108,3 +108,14 @@ def test_a_month_that_loses_every_row_is_emptied(spark, scratch):
     frame(spark, "order_changes", cancel).coalesce(1).write.mode("append").parquet(feed)
     after = maintained.stream_product_day_rollup(spark, t, out, feed, 1)
     assert [r["bucket_day"] for r in after.collect()] == [dt.date(2026, 2, 10)]
+
+
+def test_default_feed_as_a_file_and_as_a_folder(spark, sf0001, scratch):
+    import os
+    for name in ("sale_orders", "order_changes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert os.path.isdir(f"{scratch}/order_changes.parquet")
+    merged = changes.upsert_order_changes(spark, sf0001, f"{scratch}/batch")
+    assert merged.where("last_change_id is not null").count() > 0
+    _same(maintained.stream_order_upsert(spark, sf0001), merged)
+    _same(maintained.stream_order_upsert(spark, scratch), merged)
