@@ -28,9 +28,9 @@ def channel_store_pairs(spark: SparkSession, source, scope: Scope | None = None)
     """Every channel and store pair that ever sold, with names and a ``channel:store`` key."""
     t = tables(spark, source)
     pairs = orders_for(t, scope).select("channel_id", "store_id").distinct()
-    channels = t.dim("channels").select(F.col("id").alias("channel_id"),
+    channels = t.table("channels").select(F.col("id").alias("channel_id"),
                                         F.col("name").alias("channel_name"))
-    stores = t.dim("stores").select(F.col("id").alias("store_id"),
+    stores = t.table("stores").select(F.col("id").alias("store_id"),
                                     F.col("name").alias("store_name"))
     return (pairs.join(channels, "channel_id", "left").join(stores, "store_id", "left")
             .select("channel_id", "store_id", "channel_name", "store_name",

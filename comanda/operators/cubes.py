@@ -56,7 +56,7 @@ def product_cube(spark: SparkSession, source, scope: Scope | None = None) -> Dat
         F.sum("quantity").alias("quantity"), F.sum("total_price").alias("revenue"),
         F.sum(F.col("base_price") * F.col("quantity")).alias("base_revenue"),
         F.count_distinct("sale_id").alias("orders"), F.count(F.lit(1)).alias("lines"))
-    names = t.dim("products").select(F.col("id").alias("product_id"),
+    names = t.table("products").select(F.col("id").alias("product_id"),
                                      F.col("name").alias("product_name"))
     return (per.join(names, "product_id", "left")
             .select("day", "product_id", "product_name", "quantity", "revenue", "base_revenue",
@@ -133,7 +133,7 @@ def metric_query(spark: SparkSession, source, measure: str = "revenue",
     rows = orders.select("id", "store_id", "channel_id", "created_at", "total_amount")
     needed = set(dims) | {d for d, _, _ in filters}
     if "product" in needed:
-        names = t.dim("products").select(F.col("id").alias("product_id"),
+        names = t.table("products").select(F.col("id").alias("product_id"),
                                          F.col("name").alias("product_name"))
         lines = (t.order_lines.select(F.col("sale_id").alias("id"), "product_id")
                  .join(names, "product_id", "left").select("id", "product_name"))

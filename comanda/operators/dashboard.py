@@ -99,7 +99,7 @@ def revenue_day_by_store(spark: SparkSession, source, scope: Scope | None = None
     per = hourly.groupBy(F.to_date("bucket_hour").alias("day"), "store_id").agg(
         money_sum("revenue").alias("revenue"))
     days = per.agg(F.array_sort(F.collect_set("day")).alias("days"))
-    stores = t.dim("stores").select(F.col("id").alias("store_id"), F.lit(1).alias("k"))
+    stores = t.table("stores").select(F.col("id").alias("store_id"), F.lit(1).alias("k"))
     grid = (stores.join(F.broadcast(days.withColumn("k", F.lit(1))), "k")
             .select("store_id", F.explode("days").alias("day")))
     return (grid.join(per, ["day", "store_id"], "left")
@@ -113,9 +113,9 @@ def revenue_by_channel_store(spark: SparkSession, source,
     t = tables(spark, source)
     per = sales_hourly(spark, t, scope).groupBy("channel_id", "store_id").agg(
         money_sum("revenue").alias("revenue"))
-    channels = t.dim("channels").select(F.col("id").alias("channel_id"),
+    channels = t.table("channels").select(F.col("id").alias("channel_id"),
                                         F.col("name").alias("channel_name"))
-    stores = t.dim("stores").select(F.col("id").alias("store_id"),
+    stores = t.table("stores").select(F.col("id").alias("store_id"),
                                     F.col("name").alias("store_name"))
     channel_label = F.coalesce(F.col("channel_name"),
                                F.concat(F.lit("Canal "), F.col("channel_id").cast("string")))

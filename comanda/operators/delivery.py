@@ -127,7 +127,7 @@ def delivery_store_rank(spark: SparkSession, source, scope: Scope | None = None,
     per_store = d.groupBy("store_id").agg(F.count(F.lit(1)).alias("deliveries"),
                                           _avg().alias("avg_minutes"),
                                           _p(0.9).alias("p90_minutes"))
-    stores = t.dim("stores").select(F.col("id").alias("store_id"),
+    stores = t.table("stores").select(F.col("id").alias("store_id"),
                                     F.col("name").alias("store_name"))
     return (per_store.join(stores, "store_id")
             .select("store_id", "store_name", "deliveries", "avg_minutes", "p90_minutes")

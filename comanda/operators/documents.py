@@ -30,14 +30,14 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
     preparation and delivery time (null when either is missing).
     """
     t = tables(spark, source)
-    items = t.dim("addon_items").select(F.col("id").alias("item_id"),
+    items = t.table("addon_items").select(F.col("id").alias("item_id"),
                                         F.col("name").alias("item_name"))
     addons = (t.line_addons.join(items, "item_id", "left")
               .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct(
-                  F.col("id").alias("addon_id"), "item_name", "quantity", "price",
+                  F.col("id").alias("addon_id"), "item_name", "quantity", "price", "additional_price",
                   addon_kind(F.col("additional_price")).alias("kind"),
                   "parent_addon_id"))).alias("addons")))
-    products = t.dim("products").select(F.col("id").alias("product_id"),
+    products = t.table("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
     lines = (t.order_lines.withColumnRenamed("id", "line_id")
              .join(addons, "line_id", "left").join(products, "product_id", "left")
@@ -46,7 +46,7 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
                  "total_price", "observations",
                  F.coalesce("addons", F.array().cast(addons.schema["addons"].dataType))
                  .alias("addons")))).alias("lines")))
-    types = t.dim("payment_types").select(F.col("id").alias("payment_type_id"),
+    types = t.table("payment_types").select(F.col("id").alias("payment_type_id"),
                                           F.col("description").alias("payment_type"))
     payments = (t.payments.join(types, "payment_type_id", "left").groupBy("sale_id").agg(
         F.sort_array(F.collect_list(F.struct(
@@ -55,9 +55,9 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
     addresses = t.delivery_addresses.groupBy("sale_id").agg(F.min(F.struct(
         F.col("id").alias("address_id"), "street", "number", "complement", "neighborhood",
         "city", "state", "postal_code", "latitude", "longitude")).alias("address"))
-    stores = t.dim("stores").select(F.col("id").alias("store_id"),
+    stores = t.table("stores").select(F.col("id").alias("store_id"),
                                     F.col("name").alias("store_name"))
-    channels = t.dim("channels").select(F.col("id").alias("channel_id"),
+    channels = t.table("channels").select(F.col("id").alias("channel_id"),
                                         F.col("name").alias("channel_name"))
     orders = orders_for(t, scope).withColumnRenamed("id", "sale_id")
     docs = (orders.join(stores, "store_id", "left").join(channels, "channel_id", "left")

@@ -32,12 +32,12 @@ def _per_type_channel(t: Tables, scope: Scope | None) -> DataFrame:
 
 
 def _types(t: Tables) -> DataFrame:
-    return t.dim("payment_types").select(F.col("id").alias("payment_type_id"),
+    return t.table("payment_types").select(F.col("id").alias("payment_type_id"),
                                          F.col("description").alias("payment_type"))
 
 
 def _channels(t: Tables) -> DataFrame:
-    return t.dim("channels").select(F.col("id").alias("channel_id"),
+    return t.table("channels").select(F.col("id").alias("channel_id"),
                                     F.col("name").alias("channel_name"))
 
 

@@ -159,7 +159,7 @@ def top_addons(spark: SparkSession, source, scope: Scope | None = None, limit: i
     """Add-on items with the highest summed amount, quantity and lines using them."""
     t = tables(spark, source)
     addons = _addons_on_existing_lines(t, scope, completed)
-    items = t.dim("addon_items").select(F.col("id").alias("item_id"),
+    items = t.table("addon_items").select(F.col("id").alias("item_id"),
                                         F.col("name").alias("item_name"))
     totals = addons.join(items, "item_id").groupBy("item_id", "item_name").agg(
         F.sum("qty").alias("qty"), F.sum("amount").alias("revenue"),
@@ -177,7 +177,7 @@ def top_additions(spark: SparkSession, source, scope: Scope | None = None,
     """Add-on names most often added on completed orders, with summed and mean price."""
     t = tables(spark, source)
     addons = _addons_on_existing_lines(t, scope, completed=True)
-    items = t.dim("addon_items").select(F.col("id").alias("item_id"),
+    items = t.table("addon_items").select(F.col("id").alias("item_id"),
                                         F.col("name").alias("item_name"))
     totals = addons.join(items, "item_id").groupBy("item_name").agg(
         F.sum("rows").alias("times_added"), F.sum("price").alias("total_price"))
@@ -208,7 +208,7 @@ def product_pairs(spark: SparkSession, source, scope: Scope | None = None,
              .groupBy("product1_id", "product2_id")
              .agg(F.sum(F.col("n1") * F.col("n2")).alias("times_together")))
     top = pairs.orderBy(F.desc("times_together"), "product1_id", "product2_id").limit(limit)
-    products = t.dim("products")
+    products = t.table("products")
     p1 = products.select(F.col("id").alias("product1_id"), F.col("name").alias("product1_name"))
     p2 = products.select(F.col("id").alias("product2_id"), F.col("name").alias("product2_name"))
     return (top.join(p1, "product1_id").join(p2, "product2_id")
@@ -228,7 +228,7 @@ def least_ordered(spark: SparkSession, source, limit: int = 5) -> DataFrame:
     t = tables(spark, source)
     per_product = t.order_lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("total_quantity"))
-    products = t.dim("products").select(F.col("id").alias("product_id"),
+    products = t.table("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
     return (per_product.join(products, "product_id")
             .select("product_id", "product_name", "line_count", "total_quantity")

@@ -88,7 +88,7 @@ def sales_by_channel(spark: SparkSession, source, scope: Scope | None = None,
     """
     t = tables(spark, source)
     per_channel = _by(orders_for(t, scope, completed), F.col("channel_id"), "channel_id")
-    channels = t.dim("channels").select(F.col("id").alias("channel_id"),
+    channels = t.table("channels").select(F.col("id").alias("channel_id"),
                                         F.col("name").alias("channel_name"))
     total = F.sum("revenue").over(Window.partitionBy())
     return (per_channel.join(channels, "channel_id", "left")

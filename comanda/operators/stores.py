@@ -18,7 +18,7 @@ from comanda.sources.tables import Tables, tables
 
 
 def _store_names(t: Tables, *cols: str) -> DataFrame:
-    return t.dim("stores").select(F.col("id").alias("store_id"),
+    return t.table("stores").select(F.col("id").alias("store_id"),
                                   F.col("name").alias("store_name"), *cols)
 
 

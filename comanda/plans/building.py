@@ -2,7 +2,7 @@
 
 Fact-to-fact joins (lines to orders, addresses to orders) shuffle both sides
 on ``sale_id``; only the columns an operator needs are carried into the
-shuffle, and dimensions are broadcast behind a size check.
+shuffle, and Spark broadcasts dimensions by their size.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def counted_lines(t: Tables, order_cols: list[str], scope: Scope | None = None,
     lines = t.order_lines.select("id", "sale_id", "product_id", "quantity", "base_price",
                                  "total_price")
     joined = lines.join(orders.select(*carried), "sale_id")
-    products = t.dim("products").select(F.col("id").alias("product_id"),
+    products = t.table("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
     if not product_name:
         products = products.select("product_id")

@@ -103,17 +103,11 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
     ("model_replies", "store_id", "stores"),
 ]
 
-# Small, fixed-size dimension tables; joins against them are broadcast when
-# their checked row count stays under DIMENSION_BROADCAST_ROWS.
+# Small, fixed-size dimension tables; Spark broadcasts them by their size.
 DIMENSIONS = ("stores", "channels", "products", "addon_items", "payment_types")
-DIMENSION_BROADCAST_ROWS = 2_000_000
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-# Row counts of dimension files already checked in this process, by path.
-_CHECKED_DIMENSIONS: dict[str, int] = {}
-
-
 _TYPES: dict[str, DataType] = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(),
                                "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(),
                                "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType()}
@@ -162,8 +156,6 @@ class Tables:
     spark: SparkSession
     path: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
-    _dim_rows: dict[str, int] = field(default_factory=dict)
-    frames_given: frozenset = frozenset()
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> "Tables":
@@ -171,14 +163,13 @@ class Tables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
-        return cls(spark, None, dict(frames), frames_given=frozenset(frames))
+        return cls(spark, None, dict(frames))
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy where the given tables are replaced (e.g. merged orders)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged, dict(self._dim_rows),
-                      self.frames_given | frozenset(frames))
+        return Tables(self.spark, self.path, merged)
 
     def has(self, name: str) -> bool:
         """True when the table was handed in or can be read from the folder."""
@@ -197,28 +188,6 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
-    def dim(self, name: str) -> DataFrame:
-        """A dimension table marked for broadcast when its size is checked small.
-
-        The row count is taken once per dimension file and process (the
-        dimensions are small, fixed tables); a dimension above the bound is
-        joined with a regular shuffle join instead.
-        """
-        df = self.table(name)
-        if name not in self._dim_rows:
-            key = None
-            if self.path and name not in self.frames_given:
-                key = f"{self.path}/{name}.parquet"
-            if key is not None and key in _CHECKED_DIMENSIONS:
-                self._dim_rows[name] = _CHECKED_DIMENSIONS[key]
-            else:
-                self._dim_rows[name] = df.count()
-                if key is not None:
-                    _CHECKED_DIMENSIONS[key] = self._dim_rows[name]
-        if self._dim_rows[name] <= DIMENSION_BROADCAST_ROWS:
-            return F.broadcast(df)
-        return df
-
 
 def tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept a folder path or a ready ``Tables`` object."""

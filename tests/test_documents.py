@@ -20,11 +20,11 @@ def test_documents_round_trip(spark, odd):
     assert got_lines.exceptAll(want_lines).count() == 0
     assert want_lines.exceptAll(got_lines).count() == 0
     got_addons = docs.select(F.explode("lines").alias("l")).select(
-        F.explode("l.addons").alias("a")).select("a.addon_id", "a.kind", "a.price")
+        F.explode("l.addons").alias("a")).select("a.addon_id", "a.kind", "a.additional_price")
     assert got_addons.count() == addons.join(
         want_lines.withColumnRenamed("line_id", "line_id"), "line_id").count()
     kinds = {r["kind"]: r for r in got_addons.groupBy("kind").agg(
-        F.min("price").alias("lo"), F.max("price").alias("hi")).collect()}
+        F.min("additional_price").alias("lo"), F.max("additional_price").alias("hi")).collect()}
     assert kinds["added"]["lo"] > 0 and kinds["removed"]["hi"] < 0
     assert kinds.get("free") is None or kinds["free"]["lo"] == kinds["free"]["hi"] == 0
     got_pay = docs.select(F.explode("payments").alias("p")).agg(F.sum("p.value")).first()[0]
