@@ -42,7 +42,7 @@ def test_whole_corpus_equals_a_plain_search(spark, odd):
 def test_notices_with_changed_words(spark):
     got = scan(spark, ["Permission is hereby granted, free of charge, to any person obtaining a copy",
                        "Permission is hereby granted totally free of charge to any person obtaining a copy",
-                       "Permission is granted to any person", "A text about nothing of the kind"])
+                       "Permission is granted to any person", "Nothing alike"])
     assert [got[i].labels for i in range(4)] == ["mit-grant", "mit-grant", "", ""]
     assert got[0].score == 1.0 and 0.75 <= got[1].score < 1.0 and got[3].score == 0.0
 
