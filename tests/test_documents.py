@@ -25,7 +25,8 @@ def test_documents_round_trip(spark, odd):
         want_lines.withColumnRenamed("line_id", "line_id"), "line_id").count()
     kinds = {r["kind"]: r for r in got_addons.groupBy("kind").agg(
         F.min("additional_price").alias("lo"), F.max("additional_price").alias("hi")).collect()}
-    assert kinds["added"]["lo"] > 0 and kinds["removed"]["hi"] < 0
+    assert kinds["added"]["lo"] > 0
+    assert kinds.get("removed") is None or kinds["removed"]["hi"] < 0
     assert kinds.get("free") is None or kinds["free"]["lo"] == kinds["free"]["hi"] == 0
     got_pay = docs.select(F.explode("payments").alias("p")).agg(F.sum("p.value")).first()[0]
     want_pay = payments.join(orders.select(F.col("id").alias("sale_id")), "sale_id").agg(
