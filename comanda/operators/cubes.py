@@ -17,7 +17,7 @@ from comanda.functions.columns import (date_literal, hour_start, is_cancelled, i
                                        minutes, money_sum, month_start, ntz_literal,
                                        percentile_minutes, ratio, to_day, week_start)
 from comanda.plans.building import orders_for
-from comanda.plans.scope import Scope
+from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
 SEGMENTS = {"completed": "COMPLETED", "cancelled": "CANCELLED"}
@@ -44,8 +44,9 @@ def completed_lines(t: Tables, order_cols: Sequence[str], scope: Scope | None =
     """Lines of completed orders with the order columns (product need not exist)."""
     orders = orders_for(t, scope, completed=True).select(F.col("id").alias("sale_id"),
                                                          *order_cols)
-    return t.order_lines.select("sale_id", "product_id", "quantity", "base_price",
-                                "total_price").join(orders, "sale_id")
+    lines = child_rows(t, "order_lines", scope)
+    return lines.select("sale_id", "product_id", "quantity", "base_price",
+                        "total_price").join(orders, "sale_id")
 
 
 def product_cube(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
@@ -69,7 +70,8 @@ def delivery_cube(spark: SparkSession, source, scope: Scope | None = None) -> Da
     t = tables(spark, source)
     orders = (orders_for(t, scope, completed=True).where(F.col("delivery_seconds").isNotNull())
               .select("id", "created_at", "delivery_seconds", "production_seconds"))
-    addresses = t.delivery_addresses.select(F.col("sale_id").alias("id"), "city", "neighborhood")
+    addresses = child_rows(t, "delivery_addresses", scope).select(
+        F.col("sale_id").alias("id"), "city", "neighborhood")
     joined = orders.join(addresses, "id", "left")
     return joined.groupBy(to_day("created_at").alias("day"), "city", "neighborhood").agg(
         F.count_distinct("id").alias("deliveries"),
@@ -135,11 +137,12 @@ def metric_query(spark: SparkSession, source, measure: str = "revenue",
     if "product" in needed:
         names = t.table("products").select(F.col("id").alias("product_id"),
                                          F.col("name").alias("product_name"))
-        lines = (t.order_lines.select(F.col("sale_id").alias("id"), "product_id")
+        lines = (child_rows(t, "order_lines", scope).select(F.col("sale_id").alias("id"), "product_id")
                  .join(names, "product_id", "left").select("id", "product_name"))
         rows = rows.join(lines, "id", "left")
     if "city" in needed:
-        cities = t.delivery_addresses.select(F.col("sale_id").alias("id"), "city")
+        cities = child_rows(t, "delivery_addresses", scope).select(
+            F.col("sale_id").alias("id"), "city")
         rows = rows.join(cities, "id", "left")
     for dim, op, value in filters:
         rows = rows.where(_filter_column(dim, op, value))

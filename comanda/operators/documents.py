@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.plans.building import orders_for
-from comanda.plans.scope import Scope
+from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import tables
 
 
@@ -32,14 +32,14 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
     t = tables(spark, source)
     items = t.table("addon_items").select(F.col("id").alias("item_id"),
                                         F.col("name").alias("item_name"))
-    addons = (t.line_addons.join(items, "item_id", "left")
+    addons = (child_rows(t, "line_addons", scope).join(items, "item_id", "left")
               .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct(
                   F.col("id").alias("addon_id"), "item_name", "quantity", "price", "additional_price",
                   addon_kind(F.col("additional_price")).alias("kind"),
                   "parent_addon_id"))).alias("addons")))
     products = t.table("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
-    lines = (t.order_lines.withColumnRenamed("id", "line_id")
+    lines = (child_rows(t, "order_lines", scope).withColumnRenamed("id", "line_id")
              .join(addons, "line_id", "left").join(products, "product_id", "left")
              .groupBy("sale_id").agg(F.sort_array(F.collect_list(F.struct(
                  "line_id", "product_id", "product_name", "quantity", "base_price",
@@ -48,11 +48,11 @@ def sale_documents(spark: SparkSession, source, scope: Scope | None = None) -> D
                  .alias("addons")))).alias("lines")))
     types = t.table("payment_types").select(F.col("id").alias("payment_type_id"),
                                           F.col("description").alias("payment_type"))
-    payments = (t.payments.join(types, "payment_type_id", "left").groupBy("sale_id").agg(
+    payments = (child_rows(t, "payments", scope).join(types, "payment_type_id", "left").groupBy("sale_id").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("id").alias("payment_id"), "payment_type", "value", "is_online",
             "currency"))).alias("payments")))
-    addresses = t.delivery_addresses.groupBy("sale_id").agg(F.min(F.struct(
+    addresses = child_rows(t, "delivery_addresses", scope).groupBy("sale_id").agg(F.min(F.struct(
         F.col("id").alias("address_id"), "street", "number", "complement", "neighborhood",
         "city", "state", "postal_code", "latitude", "longitude")).alias("address"))
     stores = t.table("stores").select(F.col("id").alias("store_id"),

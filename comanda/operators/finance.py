@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.columns import MONEY, mean, money_sum, pct, round_half_up, to_day
 from comanda.plans.building import orders_for
-from comanda.plans.scope import Scope
+from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
 
@@ -21,7 +21,8 @@ def completed_payments(t: Tables, scope: Scope | None = None) -> DataFrame:
     """Payments of completed orders, with the order's channel."""
     orders = orders_for(t, scope, completed=True).select(F.col("id").alias("sale_id"),
                                                          "channel_id")
-    return t.payments.select("sale_id", "payment_type_id", "value").join(orders, "sale_id")
+    payments = child_rows(t, "payments", scope)
+    return payments.select("sale_id", "payment_type_id", "value").join(orders, "sale_id")
 
 
 def _per_type_channel(t: Tables, scope: Scope | None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.columns import mean, minutes, money_sum, percentile_minutes, ratio, to_day
 from comanda.plans.building import counted_lines, orders_for
-from comanda.plans.scope import Scope
+from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
 # Section titles of the payload (daily sales, top products by revenue,
@@ -82,7 +82,8 @@ def _hotspots(t: Tables, scope: Scope | None) -> DataFrame:
     orders = (orders_for(t, scope, completed=True).where(F.col("delivery_seconds").isNotNull())
               .select("id", "store_id", "delivery_seconds",
                       to_day("created_at").alias("bucket_day")))
-    addresses = t.delivery_addresses.select(F.col("sale_id").alias("id"), "city", "neighborhood")
+    addresses = child_rows(t, "delivery_addresses", scope).select(
+        F.col("sale_id").alias("id"), "city", "neighborhood")
     d = orders.join(addresses, "id")
     keys = ["bucket_day", "city", "neighborhood"]
     return d.groupingSets([["store_id", *keys], keys], "store_id", *keys).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.columns import date_literal, money_sum, ratio, round_half_even
 from comanda.plans.building import counted_lines, orders_for, top_level_addons
-from comanda.plans.scope import Scope
+from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
 
@@ -108,9 +108,9 @@ def product_ranking_line_revenue(spark: SparkSession, source,
     return product_ranking(spark, source, scope, limit=10, basis="line", completed=False)
 
 
-def addons_per_line(t: Tables) -> DataFrame:
+def addons_per_line(t: Tables, scope: Scope | None = None) -> DataFrame:
     """Top-level add-on rows counted per line (one row per line with add-ons)."""
-    return top_level_addons(t).groupBy("line_id").agg(F.count(F.lit(1)).alias("addons"))
+    return top_level_addons(t, scope).groupBy("line_id").agg(F.count(F.lit(1)).alias("addons"))
 
 
 def most_customized(spark: SparkSession, source, scope: Scope | None = None,
@@ -118,7 +118,7 @@ def most_customized(spark: SparkSession, source, scope: Scope | None = None,
     """Products receiving the most add-ons, per customized order."""
     t = tables(spark, source)
     lines = counted_lines(t, [], scope).withColumnRenamed("id", "line_id")
-    with_addons = lines.join(addons_per_line(t), "line_id")
+    with_addons = lines.join(addons_per_line(t, scope), "line_id")
     totals = with_addons.groupBy("product_id", "product_name").agg(
         F.sum("addons").alias("total_customizations"),
         F.count_distinct("sale_id").alias("orders"))
@@ -133,7 +133,7 @@ def most_customized_legacy(spark: SparkSession, source, scope: Scope | None = No
     """Legacy ranking: completed orders, add-ons per line of the product."""
     t = tables(spark, source)
     lines = counted_lines(t, [], scope, completed=True).withColumnRenamed("id", "line_id")
-    joined = lines.join(addons_per_line(t), "line_id", "left")
+    joined = lines.join(addons_per_line(t, scope), "line_id", "left")
     totals = joined.groupBy("product_id", "product_name").agg(
         F.coalesce(F.sum("addons"), F.lit(0)).cast("bigint").alias("total_customizations"),
         F.count(F.lit(1)).alias("total_lines"))
@@ -146,11 +146,12 @@ def most_customized_legacy(spark: SparkSession, source, scope: Scope | None = No
 
 def _addons_on_existing_lines(t: Tables, scope: Scope | None, completed: bool) -> DataFrame:
     """Top-level add-ons pre-aggregated per (line, item), kept when the line's order exists."""
-    per_line_item = top_level_addons(t).groupBy("line_id", "item_id").agg(
+    per_line_item = top_level_addons(t, scope).groupBy("line_id", "item_id").agg(
         F.sum("quantity").alias("qty"), F.sum("amount").alias("amount"),
         F.sum("price").alias("price"), F.count(F.lit(1)).alias("rows"))
     orders = orders_for(t, scope, completed).select(F.col("id").alias("sale_id"))
-    lines = t.order_lines.select(F.col("id").alias("line_id"), "sale_id").join(orders, "sale_id")
+    lines = child_rows(t, "order_lines", scope).select(
+        F.col("id").alias("line_id"), "sale_id").join(orders, "sale_id")
     return per_line_item.join(lines, "line_id")
 
 
@@ -288,7 +289,7 @@ def section_products_by_customization(spark: SparkSession, source,
     t = tables(spark, source)
     lines = counted_lines(t, [], scope).select(F.col("id").alias("line_id"), "product_id",
                                                "product_name")
-    addons = top_level_addons(t).select(F.col("id").alias("addon_id"), "line_id")
+    addons = top_level_addons(t, scope).select(F.col("id").alias("addon_id"), "line_id")
     totals = addons.join(lines, "line_id").groupBy("product_id", "product_name").agg(
         F.count_distinct("addon_id").alias("customization_count"))
     return totals.orderBy(F.desc("customization_count"), "product_id").limit(limit)

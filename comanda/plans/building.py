@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import is_completed
-from comanda.plans.scope import Scope, scoped
+from comanda.plans.scope import Scope, child_rows, scoped
 from comanda.sources.tables import Tables
 
 
@@ -33,8 +33,8 @@ def counted_lines(t: Tables, order_cols: list[str], scope: Scope | None = None,
     orders = orders_for(t, scope, completed)
     carried = [F.col("id").alias("sale_id")] + [
         F.col(c).alias(c if c not in ("id", "quantity") else f"order_{c}") for c in order_cols]
-    lines = t.order_lines.select("id", "sale_id", "product_id", "quantity", "base_price",
-                                 "total_price")
+    lines = child_rows(t, "order_lines", scope).select(
+        "id", "sale_id", "product_id", "quantity", "base_price", "total_price")
     joined = lines.join(orders.select(*carried), "sale_id")
     products = t.table("products").select(F.col("id").alias("product_id"),
                                         F.col("name").alias("product_name"))
@@ -43,9 +43,9 @@ def counted_lines(t: Tables, order_cols: list[str], scope: Scope | None = None,
     return joined.join(products, "product_id")
 
 
-def top_level_addons(t: Tables) -> DataFrame:
+def top_level_addons(t: Tables, scope: Scope | None = None) -> DataFrame:
     """Add-ons chosen on a line (nested customizations excluded)."""
-    return t.line_addons.where(F.col("parent_addon_id").isNull())
+    return child_rows(t, "line_addons", scope).where(F.col("parent_addon_id").isNull())
 
 
 def deliveries(t: Tables, scope: Scope | None = None, completed: bool = False,
@@ -63,6 +63,6 @@ def deliveries_at_addresses(t: Tables, scope: Scope | None = None, completed: bo
     without an address, ``how='left'`` keeps it with a null city.
     """
     orders = deliveries(t, scope, completed, cols)
-    addresses = t.delivery_addresses.select(F.col("sale_id").alias("id"), "city",
-                                            "neighborhood")
+    addresses = child_rows(t, "delivery_addresses", scope).select(
+        F.col("sale_id").alias("id"), "city", "neighborhood")
     return orders.join(addresses, "id", how)

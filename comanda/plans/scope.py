@@ -66,9 +66,17 @@ class Scope:
         """Keep the orders in scope; on a month-partitioned store, prune months too."""
         if self == Scope():
             return orders
-        if "month" in orders.columns and (self.start is not None or self.end is not None):
-            orders = orders.where(self.month_predicate())
-        return orders.where(self.predicate())
+        return self.within_months(orders).where(self.predicate())
+
+    def within_months(self, table: DataFrame) -> DataFrame:
+        """Prune a fact table stored by order month to the months of the period.
+
+        Lines, add-ons, payments and addresses lie in their order's month, so
+        a join to the orders in scope loses nothing. Other tables stay whole.
+        """
+        if "month" in table.columns and (self.start is not None or self.end is not None):
+            return table.where(self.month_predicate())
+        return table
 
     def with_period(self, start, end) -> "Scope":
         return Scope(start, end, self.store_ids, self.channel_ids, self.status, self.no_rows)
@@ -93,6 +101,11 @@ def scoped(t: Tables, scope: Scope | None) -> DataFrame:
     return (scope or ALL).apply(t.sale_orders)
 
 
+def child_rows(t: Tables, name: str, scope: Scope | None) -> DataFrame:
+    """A table that hangs on orders, without months that the scope rules out."""
+    return (scope or ALL).within_months(t.table(name))
+
+
 def period(days: int = 30, as_of: dt.datetime | None = None,
            include_end_day: bool = False) -> tuple[dt.datetime, dt.datetime]:
     """Bounds of the last ``days`` days: midnight ``days`` ago up to ``as_of``.

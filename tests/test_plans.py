@@ -8,8 +8,10 @@ import io
 
 import pytest
 
-from comanda.operators import delivery, sales
+from comanda.operators import delivery, finance, products, sales
 from comanda.plans.scope import Scope
+from comanda.sources import ingest
+from comanda.sources.tables import tables
 from test_oracles import QUERIES
 
 
@@ -47,3 +49,17 @@ def test_scope_reaches_the_scan(spark, sf001):
 def test_dimensions_are_broadcast(spark, sf001):
     text = plan_of(delivery.delivery_store_rank(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_a_period_prunes_the_months_of_every_fact_table(spark, sf0001, scratch):
+    ingest.load_order_store(spark, sf0001, scratch)
+    whole = tables(spark, sf0001)
+    names = ["products", "channels", "payment_types", "addon_items"]
+    store = tables(spark, scratch).with_frames(**{name: whole.table(name) for name in names})
+    scope = Scope(start=dt.datetime(2026, 3, 1), end=dt.datetime(2026, 3, 20))
+    for query, facts in ((products.top_sellers, 2), (products.top_addons, 3),
+                         (finance.payments_by_type, 2), (delivery.delivery_by_city, 2)):
+        pruned = query(spark, store, scope)
+        filters = [x for x in plan_of(pruned).splitlines() if x.startswith("PartitionFilters:")]
+        assert sum("month" in x and ">= 2026-03-01" in x for x in filters) >= facts, filters
+        assert pruned.collect() == query(spark, whole, scope).collect()
