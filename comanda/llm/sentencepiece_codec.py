@@ -100,17 +100,6 @@ class WordEncoder:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).removeprefix(b" ").decode(errors="replace")
 
 
-#: The encoder of the last model used in this Python worker, so its word table outlives a task.
-_KEPT: dict[bytes, WordEncoder] = {}
-
-
-def word_encoder(model: bytes) -> WordEncoder:
-    if model not in _KEPT:
-        _KEPT.clear()
-        _KEPT[model] = WordEncoder(model)
-    return _KEPT[model]
-
-
 def read_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default the 32k one in ``TOKENIZER_DIR``."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
@@ -123,7 +112,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     shuffled; the model (under a few MB) travels with the tasks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(model)
+        encoder = WordEncoder(model)
         for batch in small_batches(batches):
             ids = encoder.encode(batch["text"].to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -141,7 +130,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     A word mark in the original text comes back as a space; null gives null.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(model)
+        encoder = WordEncoder(model)
         for batch in small_batches(batches):
             texts = [None if not x.is_valid else encoder.decode(x.values.to_numpy()) for x in batch["pieces"]]
             yield batch.append_column("text", pa.array(texts, pa.string()))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from comanda.llm.words import LOWER, NOT_ALPHANUMERIC, located_words, mix, small_batches, text_buffers
 
@@ -155,12 +156,9 @@ def fit_chain(count: int, text: np.ndarray, words: np.ndarray, labels: np.ndarra
     return models
 
 
-def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int = TRAINING_ROWS) -> list[WordModel]:
-    """Fit the chain on at most ``rows`` labelled documents.
-
-    ``labels`` has doc_id and a 0/1 column for each label. Rows with a null
-    label, id or text are left out. Without rows, every probability is 0.5.
-    """
+def training_rows(docs: DataFrame, labels: DataFrame, chain: Sequence[str],
+                  rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Labels of the sampled rows, (row, place in ``known``) of their words, and the sorted ``known`` words."""
     usable = labels.dropna(subset=["doc_id", *chain]).select("doc_id", *[F.col(c).cast("double").alias(c) for c in chain])
     sample = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
@@ -174,15 +172,27 @@ def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int =
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(*chain, "text")
     schema = ", ".join(f"`{c}` double" for c in chain) + ", words array<long>"
     table = texts.mapInArrow(words, schema).toArrow().combine_chunks()
-    if not table.num_rows:
-        return [WordModel(np.zeros(0, np.uint64), np.zeros(k + 1)) for k in range(len(chain))]
+    given = np.column_stack([table[c].to_numpy() for c in chain])
+    if not len(given):
+        return given, np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64)
     lists = table["words"].combine_chunks()
     lengths = np.diff(lists.offsets.to_numpy())
-    words = lists.flatten().to_numpy().view(np.uint64)
-    known = repeated_values(words, LEAST_ROWS)
-    text, number = (np.concatenate(x) for x in zip(*numbered(words, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), known)))
-    models = fit_chain(len(lengths), text, number, np.column_stack([table[c].to_numpy() for c in chain]))
-    return [WordModel(known[m.words], m.weights) for m in models]
+    found = lists.flatten().to_numpy().view(np.uint64)
+    known = repeated_values(found, LEAST_ROWS)
+    text, number = (np.concatenate(x) for x in zip(*numbered(found, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), known)))
+    return given, text, number, known
+
+
+def train(docs: DataFrame, labels: DataFrame, chain: Sequence[str], rows: int = TRAINING_ROWS) -> list[WordModel]:
+    """Fit the chain on at most ``rows`` labelled documents.
+
+    ``labels`` has doc_id and a 0/1 column for each label. Rows with a null
+    label, id or text are left out. Without rows, every probability is 0.5.
+    """
+    given, text, number, known = training_rows(docs, labels, chain, rows)
+    if not len(given):
+        return [WordModel(np.zeros(0, np.uint64), np.zeros(k + 1)) for k in range(len(chain))]
+    return [WordModel(known[m.words], m.weights) for m in fit_chain(len(given), text, number, given)]
 
 
 def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[str]) -> DataFrame:
@@ -194,19 +204,18 @@ def score_documents(docs: DataFrame, models: list[WordModel], chain: Sequence[st
     names = [f"p_{c}" for c in chain]
     plain = docs.drop(*names)
     columns = [F.col(f"`{c.replace('`', '``')}`") for c in plain.columns]
-    packed = plain.select(F.struct(*columns).alias("row"), F.col("text").cast("string").alias("text"))
+    place = plain.columns.index("text")
+    packed = plain.select(F.struct(*columns).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, words = text_signs(batch["text"])
+            text, words = text_signs(batch["row"].field(place))
             earlier = np.zeros((len(batch), 0))
             for model in models:
                 earlier = np.column_stack([earlier, model.predict(len(batch), text, words, earlier)])
             yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, earlier.T)], ["row", *names])
 
-    schema = packed.select("row").schema
-    for name in names:
-        schema = schema.add(name, "double")
+    schema = StructType([*packed.schema.fields, *[StructField(name, DoubleType()) for name in names]])
     return packed.mapInArrow(run, schema).select("row.*", *names)
 
 
