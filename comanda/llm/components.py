@@ -15,9 +15,13 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours and then the label's own label, so long chains shorten fast.
     Labels only fall; the passes end when their sum stands still. Minima are
     combined before each shuffle, so a node with very many edges is no burden.
+
+    The edges are written before they are mirrored. ``edges`` may hold other rows
+    each time it is evaluated, and every edge needs its own mirror.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a"))
-    both = stored(both.where("a <> b").distinct(), "edges")
+    once = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                  .distinct(), "edges")
+    both = once.union(once.select("b", "a"))
     labels = stored(both.groupBy(F.col("a").alias("node"))
                     .agg(F.least("node", F.min("b")).alias("component")), "labels")
     before = None

@@ -192,7 +192,8 @@ def linked_documents(docs: DataFrame, min_percent: int = 80) -> DataFrame:
             .mapInArrow(_full_sets, "doc_id long, shingles binary"))
 
     def product(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates(["doc_id", "side", "shingles"])
+        # In one order, so that a repeated task finds the same links.
+        block = block.drop_duplicates(["doc_id", "side", "shingles"]).sort_values(["doc_id", "side", "shingles"])
         found = block_links(block["doc_id"].tolist(), [np.frombuffer(s, np.uint64) for s in block["shingles"]],
                             block["side"].tolist(), min_percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
