@@ -1,10 +1,12 @@
-"""Removal of passages that repeat across a corpus, in whole sentences.
-
-A span is a run of consecutive sentences that just reaches ``min_words`` words,
-taken forwards from every sentence and backwards from every sentence, so that
-any repeated passage of that length is covered to its ends. Spans are hashed and
-grouped over the whole corpus. The first occurrence, by doc_id and place, stays;
-sentences covered by any later occurrence go.
+"""Removal of passages that repeat across a corpus, to the word.
+
+A passage is any run of ``min_words`` words, wherever it begins. Few of them
+repeat, so they are found in two steps. Each passage is named by the least hash of
+the shorter runs inside it; neighbours mostly share that name, and equal passages
+always do. Only passages whose name occurs again are then hashed in full and grouped
+over the whole corpus. The first occurrence, by doc_id and place, stays; words
+covered by any later occurrence go. A longer repeat is covered by its passages from
+its first word to its last.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.llm.storage import stored
 from comanda.llm.words import SPACE, located_words, mix, small_batches, text_buffers
 
 MIN_WORDS = 40
@@ -28,76 +32,114 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count, base)])
 
 
-def sentence_spans(texts: pa.Array, min_words: int) -> dict[str, np.ndarray]:
-    """Sentences and spans of a text column.
+class Passages:
+    """All runs of ``min_words`` words in a text column.
 
-    A sentence ends after ``.``, ``!`` or ``?`` with white space behind it, or
-    after a line break; it holds a word at least. ``begins`` has the byte where
-    each begins, ``text`` its text's number. Spans are given by their text, first
-    and last sentence (counted from 0 in the text) and hash.
+    ``text`` and ``first`` have each passage's text and first word (counted from 0
+    in the text), ``name`` and ``hash`` its short and its full hash. ``places`` has
+    the byte where each word of the column begins, ``begins`` each text's first word.
     """
-    data, offsets = text_buffers(texts)
-    words, places = located_words(data, offsets)
-    begin, end = int(offsets[0]), int(offsets[-1])
-    block = data[begin:end]
-    ends = np.flatnonzero((_STOP[block[:-1]] & SPACE[block[1:]])) + 2 if len(block) > 1 else np.zeros(0, np.int64)
-    lines = np.flatnonzero(block == 10) + 1
-    cuts = np.unique(np.concatenate([offsets, ends + begin, lines + begin]))
-    at_words = np.searchsorted(places, cuts)
-    filled = np.flatnonzero(np.diff(at_words) > 0)
-    first_word, after_word = at_words[filled], at_words[filled + 1]
-    text = np.searchsorted(offsets, cuts[filled], side="right") - 1
-    opens = np.searchsorted(text, np.arange(len(texts) + 1))
-    number = np.arange(len(text)) - opens[text]
-    lows, highs = opens[text], opens[text + 1]
-    here = np.arange(len(text))
-    onward = np.searchsorted(after_word, first_word + min_words)
-    back = np.searchsorted(first_word, after_word - min_words, side="right") - 1
-    first = np.concatenate([here[onward < highs], back[back >= lows]])
-    last = np.concatenate([onward[onward < highs], here[back >= lows]])
-    if len(first):
-        order = np.lexsort((last, first))
-        first, last = first[order], last[order]
-        fresh = np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])]
-        first, last = first[fresh], last[fresh]
-    sums = np.r_[np.uint64(0), np.cumsum(words * _powers(_BASE, len(words))[:-1], dtype=np.uint64)]
-    hashes = (sums[after_word[last]] - sums[first_word[first]]) * _powers(_INVERSE, len(words))[first_word[first]]
-    return {"begins": cuts[filled], "text": text, "span_text": text[first], "first": number[first],
-            "last": number[last], "hash": mix(hashes).view(np.int64)}
+
+    def __init__(self, texts: pa.Array, min_words: int):
+        self.data, self.offsets = text_buffers(texts)
+        words, self.places = located_words(self.data, self.offsets)
+        self.begins = np.searchsorted(self.places, self.offsets)
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.begins))
+        count = max(len(words) - min_words + 1, 0)
+        at = np.flatnonzero(self.text_of[:count] == self.text_of[len(words) - count:])
+        sums = np.r_[np.uint64(0), np.cumsum(words * _powers(_BASE, len(words))[:-1], dtype=np.uint64)]
+        inverse = _powers(_INVERSE, len(words))
+
+        def runs(width: int) -> np.ndarray:
+            return mix((sums[width:] - sums[:-width]) * inverse[:len(sums) - width]) if len(at) else sums[:0]
+
+        short = max(1, min_words // 2)
+        #: How many neighbouring passages hold the same short run.
+        self.reach = min_words - short + 1
+        least, span = runs(short), 1
+        while 2 * span <= self.reach:
+            least, span = np.minimum(least[:-span], least[span:]), 2 * span
+        self.text, self.first = self.text_of[at], at - self.begins[self.text_of[at]]
+        self.name = np.minimum(least[at], least[at + self.reach - span]).view(np.int64)
+        self.hash = runs(min_words)[at].view(np.int64)
+
+    def names(self) -> np.ndarray:
+        """One passage for each place of a name; a name that lasts longer than its reach has several places."""
+        here = np.arange(len(self.name))
+        fresh = np.r_[True, (self.name[1:] != self.name[:-1]) | (self.text[1:] != self.text[:-1])][:len(here)]
+        since = here - np.maximum.accumulate(np.where(fresh, here, 0))
+        return np.flatnonzero(since % self.reach == 0)
+
+    def sentences(self) -> np.ndarray:
+        """The number of each word's sentence in the column.
+
+        A sentence ends after ``.``, ``!`` or ``?`` with white space behind it, or
+        after a line break; it holds a word at least.
+        """
+        begin, end = int(self.offsets[0]), int(self.offsets[-1])
+        block = self.data[begin:end]
+        ends = np.flatnonzero(_STOP[block[:-1]] & SPACE[block[1:]]) + 2
+        lines = np.flatnonzero(block == 10) + 1
+        cuts = np.unique(np.concatenate([self.offsets, ends + begin, lines + begin]))
+        return np.unique(np.searchsorted(cuts, self.places, side="right"), return_inverse=True)[1]
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of every item of a column of lists, and the items."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence but the first of each span that the corpus repeats.
+    """Every occurrence but the first of each passage of ``min_words`` words that the corpus repeats.
 
-    Returns doc_id and the span's first and last sentence and hash. Rows without
-    doc_id or text have no spans here.
+    Returns doc_id and the passage's first word and hash. An occurrence that overlaps
+    the first one belongs to it. Rows without doc_id or text have no passages here.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = sentence_spans(batch["text"], min_words)
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 500):
+            found = Passages(batch["text"], min_words)
+            at = found.names()
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(found.text[at])), pa.array(found.name[at])], ["doc_id", "name"])
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 500):
+            found = Passages(batch["text"], min_words)
+            row, wanted = _listed(batch["names"])
+            wanted, ends = wanted.to_numpy(), np.searchsorted(row, np.arange(len(batch) + 1))
+            own = np.searchsorted(found.text, np.arange(len(batch) + 1))
+            at = np.concatenate([np.zeros(0, np.int64), *(
+                own[i] + np.flatnonzero(np.isin(found.name[own[i]:own[i + 1]], wanted[ends[i]:ends[i + 1]]))
+                for i in range(len(batch)))])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(found["span_text"])), pa.array(found["first"].astype(np.int32)),
-                 pa.array(found["last"].astype(np.int32)), pa.array(found["hash"])],
-                ["doc_id", "first", "last", "hash"])
+                [batch["doc_id"].take(pa.array(found.text[at])), pa.array(found.first[at].astype(np.int32)),
+                 pa.array(found.hash[at])], ["doc_id", "first", "hash"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = texts.where("doc_id is not null").mapInArrow(run, "doc_id long, first int, last int, hash long")
+    texts = texts.where("doc_id is not null")
+    named = stored(texts.mapInArrow(names, "doc_id long, name long"), "passage-names")
+    again = named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
+    wanted = named.join(again, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    spans = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "names")
+                   .mapInArrow(passages, "doc_id long, first int, hash long"), "passages")
     repeated = (spans.groupBy("hash").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("times"))
                 .where("times > 1").select("hash", "kept"))
-    return (spans.join(repeated, "hash").where(F.struct("doc_id", "first") != F.col("kept"))
-            .select("doc_id", "first", "last", "hash"))
+    apart = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") >= F.col("kept.first") + min_words)
+    return spans.join(repeated, "hash").where(apart).select("doc_id", "first", "hash")
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with repeated passages cut out of ``text``.
 
-    All columns and rows stay; ``n_sentences`` and ``removed_sentences`` are
-    added (replacing columns of these names). A text may end up empty. Null and
-    empty texts, and rows without doc_id, stay as they are. Rows that repeat
-    both doc_id and text are one document and keep the same sentences.
+    All columns and rows stay; ``n_sentences`` and ``removed_sentences``, the number
+    of sentences that lost words, are added (replacing columns of these names). A
+    text may end up empty. Null and empty texts, and rows without doc_id, stay as
+    they are. Rows that repeat both doc_id and text are one document and keep the
+    same words.
     """
     places = repeated_spans(docs, min_words).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "last", "hash")).alias("spans"))
+        F.collect_set(F.struct("first", "hash")).alias("spans"))
     plain = docs.drop("n_sentences", "removed_sentences")
     kept = [F.col(f"`{c.replace('`', '``')}`") for c in plain.columns]
     joined = plain.select(F.struct(*kept).alias("row"), F.col("doc_id").cast("long").alias("key"),
@@ -105,28 +147,37 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     joined = joined.join(places.withColumnRenamed("doc_id", "key"), "key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            texts, counts, gone = batch["text"].to_pylist(), [], []
-            found = sentence_spans(batch["text"], min_words)
-            _, offsets = text_buffers(batch["text"])
-            own = np.searchsorted(found["text"], np.arange(len(batch) + 1)).tolist()
-            runs = np.searchsorted(found["span_text"], np.arange(len(batch) + 1)).tolist()
-            for i, spans in enumerate(batch["spans"].to_pylist()):
-                low, high = own[i], own[i + 1]
-                drop = np.zeros(high - low, bool)
-                if spans:
-                    there = {s for s in zip(*(found[c][runs[i]:runs[i + 1]].tolist() for c in ("first", "last", "hash")))}
-                    for s in spans:
-                        if (s["first"], s["last"], s["hash"]) in there:
-                            drop[s["first"]:s["last"] + 1] = True
-                if drop.any():
-                    ends = [*(found["begins"][low + 1:high] - offsets[i]).tolist(), int(offsets[i + 1] - offsets[i])]
-                    raw = texts[i].encode()
-                    texts[i] = b"".join(raw[a:b] for a, b, d in zip([0, *ends], ends, drop) if not d).decode()
-                counts.append(high - low)
-                gone.append(int(drop.sum()))
+        for batch in small_batches(batches, 500):
+            found = Passages(batch["text"], min_words)
+            row, spans = _listed(batch["spans"])
+            at = found.begins[row] + spans.field("first").to_numpy()
+            # Texts that share a doc_id also share its spans; each keeps to its own passages.
+            hashes = np.zeros(len(found.places) + 1, np.int64)
+            known = np.zeros(len(hashes), bool)
+            starts = found.begins[found.text] + found.first
+            hashes[starts], known[starts] = found.hash, True
+            fits = at < found.begins[row + 1]
+            at, wanted = at[fits], spans.field("hash").to_numpy()[fits]
+            at = at[known[at] & (hashes[at] == wanted)]
+            covers = np.zeros(len(found.places) + 1, np.int64)
+            np.add.at(covers, at, 1)
+            np.add.at(covers, at + min_words, -1)
+            gone = np.cumsum(covers)[:-1] > 0
+
+            sentence = found.sentences()
+            owner = found.text_of[np.flatnonzero(np.diff(sentence, prepend=-1))]
+            counts = np.bincount(owner, minlength=len(batch))
+            removed = np.bincount(owner[np.unique(sentence[gone])], minlength=len(batch))
+            texts = batch["text"].to_pylist()
+            for i in np.flatnonzero(removed).tolist():
+                low, high, begin = found.begins[i], found.begins[i + 1], int(found.offsets[i])
+                turns = np.flatnonzero(np.diff(gone[low:high], prepend=False))
+                edges = [0, *(found.places[low + turns] - begin).tolist(), int(found.offsets[i + 1]) - begin]
+                raw = texts[i].encode()
+                # Kept and cut stretches take turns, a kept one first.
+                texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int32()), pa.array(gone, pa.int32())],
+                [batch["row"], pa.array(texts, pa.string()), pa.array(counts.astype(np.int32)), pa.array(removed.astype(np.int32))],
                 ["row", "clean", "n_sentences", "removed_sentences"])
 
     schema = joined.select("row").schema.add("clean", "string").add("n_sentences", "integer").add("removed_sentences", "integer")

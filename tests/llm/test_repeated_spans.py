@@ -54,3 +54,16 @@ def test_odd_rows(spark):
 def test_one_long_line_without_stops(spark):
     line = " ".join(f"w{i}" for i in range(20_000))
     assert cut(spark, [(1, line), (2, line + "\nown line")])[2] == ("own line", 1)
+
+
+def test_passages_that_begin_and_end_inside_sentences(spark):
+    passage = " ".join(f"p{i}{'.' if i in (14, 40) else ''}" for i in range(52))
+    within = " ".join(f"q{i}" for i in range(45))
+    rows = [(1, f"{passage} ends here. Then {within} too."), (2, f"As they say, {passage} and so on. Last one."),
+            (3, f"One long sentence has {within} in its middle."), (4, f"Too short: {' '.join(within.split()[:39])} it is.")]
+    assert cut(spark, rows) == {1: (rows[0][1], 0), 2: ("As they say, and so on. Last one.", 3),
+                                3: ("One long sentence has in its middle.", 1), 4: (rows[3][1], 0)}
+
+
+def test_a_loop_keeps_its_first_passage(spark):
+    assert cut(spark, [(1, "same " * 100), (2, "other " * 60)]) == {1: ("same " * 40, 1), 2: ("other " * 60, 0)}
