@@ -3,8 +3,9 @@
 Every text is walked by shared random steps: the walk writes the character it
 stands on and then moves on or stays, as a shared random function of the step and
 the character decides. After an insertion or deletion two walks soon meet again,
-so few edits mean few differing places. A text is walked in stretches of
-``STRETCH`` characters, all at once.
+so few edits mean few differing places. A text is walked in stretches, all at once
+and each to its end. The characters before a stretch decide where it begins, so an
+edit moves the later stretches but leaves their walks as they are.
 
 The written places are sampled into bits: each place votes for one bit, and a bit
 is the sign of its votes. Likeness is the share of equal bits. For searches, some
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,38 +26,50 @@ from pyspark.sql import functions as F
 from comanda.llm.words import mix
 
 BITS = 256
-STRETCH = 512
-#: Steps per character; a step moves on half the time.
-STEPS = 2
+#: Characters of a stretch on average, and how many before it decide where it begins.
+STRETCH = 64
+BORDER = 16
 BANDS = 16
 _END = 0
+_BASE = 0x9E3779B97F4A7C13
 
 
-def _step_keys(count: int) -> np.ndarray:
-    return mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
+def _step_keys() -> Iterator[np.uint64]:
+    for begin in count(1, 4096):
+        yield from mix(np.arange(begin, begin + 4096, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-_KEYS = _step_keys(STRETCH * STEPS)
+def _borders(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches may begin, and a hash of the characters before each."""
+    width = 1
+    while width < BORDER:
+        codes = codes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + codes[width:]
+        width *= 2
+    hashes = mix(codes)
+    at = np.flatnonzero(hashes % np.uint64(STRETCH) == 0)
+    return at + BORDER, hashes[at]
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
     """One row of ``BITS`` booleans per text. Equal texts have equal rows."""
-    lengths = np.array([len(t) for t in texts], np.int64)
-    stretches = np.maximum(-(-lengths // STRETCH), 1)
     votes = np.zeros((len(texts), BITS), np.int32)
     if not len(texts):
         return votes > 0
+    lengths = np.array([len(t) for t in texts], np.int64)
+    ends = np.cumsum(lengths)
+    begins = ends - lengths
     characters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.r_[mix(characters.astype(np.uint64) + np.uint64(1)), np.uint64(_END)]
-    text = np.repeat(np.arange(len(texts)), stretches)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-    begins = np.cumsum(lengths) - lengths
-    at = begins[text] + number * STRETCH
-    stop = np.minimum(at + STRETCH, (begins + lengths)[text])
-    seed = mix(number.astype(np.uint64) + np.uint64(77))
+    borders, hashes = _borders(codes[:-1])
+    owner = np.searchsorted(begins, borders, side="right") - 1
+    inside = (borders - BORDER >= begins[owner]) & (borders < ends[owner])
+    borders, hashes, owner = borders[inside], hashes[inside], owner[inside]
+    text, at = np.r_[np.arange(len(texts)), owner], np.r_[begins, borders]
+    stop = np.minimum(np.r_[borders, ends[-1]][np.searchsorted(borders, at, side="right")], ends[text])
+    seed = mix(np.r_[np.full(len(texts), 77, np.uint64), hashes])
     rows = text * BITS
     flat = votes.ravel()
-    for key in _KEYS:
+    for key in _step_keys():
         live = at < stop
         if not live.any():
             break

@@ -29,6 +29,13 @@ def test_likeness_falls_with_the_edits():
     assert means[1] > 0.8 and means[3] < 0.5
 
 
+def test_an_insertion_near_the_start_of_a_long_text():
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcdefgh ", k=20_000)) for _ in range(10)]
+    changed = [t[:100] + "".join(draw.choices("abcdefgh ", k=50)) + t[100:] for t in texts]
+    assert likeness(fingerprints(texts), fingerprints(changed)).min() > 0.8
+
+
 def test_other_texts_are_unlike():
     draw = random.Random(2)
     prints = fingerprints(["".join(draw.choices("abcdefgh ", k=2000)) for _ in range(40)])
