@@ -19,10 +19,12 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.llm.storage import stored
 from comanda.llm.words import mix
 
 BITS = 256
@@ -30,6 +32,9 @@ BITS = 256
 STRETCH = 64
 BORDER = 16
 BANDS = 16
+#: Fingerprints of a group that are compared in one go, and rows of a task.
+BLOCK = 4096
+PACK = 50_000
 _END = 0
 _BASE = 0x9E3779B97F4A7C13
 
@@ -153,28 +158,77 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                   "edited_fingerprint string, near_edited double, near_next double")
 
 
-def banded_matches(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
-    """Documents that a search by bands leads to an earlier one.
+def _near_in_groups(min_likeness: float):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("key")
+        key, side, ids, copies, band = (frame[c].to_numpy() for c in ("key", "side", "id", "copies", "band"))
+        bits = np.frombuffer(b"".join(frame["bits"]), np.uint64).reshape(len(frame), -1)
+        first, differing, near = np.full(len(frame), np.iinfo(np.int64).max), np.zeros(len(frame), np.int64), np.zeros(len(frame), np.int64)
+        here = np.arange(len(frame))
+        # Each row with the next of its group, then with the one after, up to the group's end.
+        for apart in count(1):
+            here = here[:np.searchsorted(here, len(frame) - apart)]
+            here = here[key[here] == key[here + apart]]
+            if not len(here):
+                break
+            unlike = bits[here] ^ bits[here + apart]
+            bits_apart = np.bitwise_count(unlike).sum(axis=1, dtype=np.int64)
+            fits = np.flatnonzero((1 - 2 * bits_apart / BITS >= min_likeness)
+                                  & ((side[here] < 0) | (side[here] != side[here + apart])))
+            # A pair counts in the first band that it shares.
+            fits = fits[(unlike[fits].view(np.uint16) == 0).argmax(axis=1) == band[here[fits]]]
+            for a, b in ((here[fits], here[fits] + apart), (here[fits] + apart, here[fits])):
+                near[a] += copies[b]
+                lower = ids[b] < first[a]
+                first[a[lower]], differing[a[lower]] = ids[b[lower]], bits_apart[fits[lower]]
+        found = pd.DataFrame({"bits": frame["bits"].to_numpy(), "first": first, "differing": differing, "near": near})
+        return found[near > 0]
+    return run
+
+
+def near_prints(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
+    """What a search by bands finds for each distinct fingerprint.
 
     ``prints`` has doc_id and fingerprint. Each of ``BANDS`` bands groups the
-    documents that agree in its bits; a document is compared on all bits with the
-    first of each of its groups. Returns doc_id, match_id and likeness for those
-    at or above ``min_likeness``. Groups of any size cost one comparison a row.
+    fingerprints that agree in its bits, and all pairs of a group are compared on all
+    bits. A large group is cut into blocks, and each pair of blocks is compared apart.
+    Returns fingerprint, first_near (the smallest doc_id at or above ``min_likeness``,
+    its own included), first_likeness and n_near, the number of other documents there.
     """
     width = BITS // 4 // BANDS
-    bands = prints.where("doc_id is not null and fingerprint is not null").select("doc_id", "fingerprint", F.explode(F.transform(
+    known = stored(prints.where("doc_id is not null and fingerprint is not null").groupBy("fingerprint")
+                   .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "fingerprints")
+    bands = known.select(F.unhex("fingerprint").alias("bits"), "id", "copies", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.struct(
-            k.alias("band"), F.substring("fingerprint", k * width + 1, F.lit(width)).alias("bits")))).alias("at"))
-    firsts = bands.groupBy("at").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-    differing = F.lit(0)
-    for begin in range(1, BITS // 4, 15):
-        a, b = (F.conv(F.substring(c, begin, 15), 16, 10).cast("long") for c in ("fingerprint", "first.fingerprint"))
-        differing = differing + F.bit_count(a.bitwiseXOR(b))
-    return (bands.join(firsts, "at").where(F.col("doc_id") != F.col("first.doc_id"))
-            .select("doc_id", F.col("first.doc_id").alias("match_id"), (1 - 2 * differing / BITS).alias("likeness"))
-            .where(F.col("likeness") >= min_likeness).distinct())
+            k.alias("band"), F.substring("fingerprint", k * width + 1, F.lit(width)).alias("value")))).alias("at"))
+    sizes = bands.groupBy("at").agg(F.count("*").alias("size")).where("size > 1")
+    placed = bands.join(sizes, "at").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    key = F.xxhash64("at", F.least("block", "other"), F.greatest("block", "other"))
+    side = F.when(F.col("block") == F.col("other"), -1).otherwise((F.col("block") > F.col("other")).cast("int"))
+    packs = known.count() * BANDS // PACK + 1
+    dealt = placed.select("bits", "id", "copies", "at.band", key.alias("key"), side.alias("side"))
+    found = (dealt.groupBy(F.pmod("key", F.lit(packs)).alias("pack"))
+             .applyInPandas(_near_in_groups(min_likeness), "bits binary, first long, differing long, near long")
+             .groupBy(F.lower(F.hex("bits")).alias("fingerprint"))
+             .agg(F.min(F.struct("first", "differing")).alias("least"), F.sum("near").alias("near")))
+    earlier = F.col("least.first") < F.col("id")
+    return known.join(found, "fingerprint", "left").select(
+        "fingerprint", F.when(earlier, F.col("least.first")).otherwise(F.col("id")).alias("first_near"),
+        F.when(earlier, 1 - 2 * F.col("least.differing") / BITS).otherwise(1.0).alias("first_likeness"),
+        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_near"))
+
+
+def banded_matches(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
+    """Documents that a search by bands leads to an earlier one: doc_id, match_id (the earliest) and likeness."""
+    return (prints.select("doc_id", "fingerprint").join(near_prints(prints, min_likeness), "fingerprint")
+            .where("first_near < doc_id")
+            .select("doc_id", F.col("first_near").alias("match_id"), F.col("first_likeness").alias("likeness")).distinct())
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents, of their edited texts, and how near they lie."""
-    return compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Fingerprints of all documents and of their edited texts, how near they lie, and which other documents are near."""
+    prints = stored(compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet")), "document-fingerprints")
+    near = near_prints(prints).select("fingerprint", "first_near", "n_near")
+    return prints.join(near, "fingerprint", "left").select(*prints.columns, "first_near", "n_near")

@@ -6,8 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
-from comanda.llm.fingerprints import banded_matches, compare_with_edits, fingerprints, likeness
+from comanda.llm import fingerprints as module
+from comanda.llm.fingerprints import as_hex, banded_matches, compare_with_edits, fingerprints, likeness, near_prints
 
 SCHEMA = "doc_id long, text string, tie string, range int"
 
@@ -75,3 +77,21 @@ def test_bands_lead_to_near_copies(spark):
     near = {(100 + i, i) for i in range(30) if likeness(bits[30 + i], bits[i]) >= 0.8}
     pairs = {(r.doc_id, r.match_id) for r in banded_matches(prints).collect()}
     assert pairs <= near and len(pairs) >= 0.9 * len(near) > 0
+
+
+@pytest.mark.parametrize("block", [4096, 7])
+def test_all_partners_in_a_band_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(module, "BLOCK", block)
+    draw = np.random.default_rng(6)
+    bits = draw.random((60, 256)) < 0.5
+    # All agree in the first band, and the later half are near copies of the earlier half.
+    bits[:, :16] = bits[0, :16]
+    bits[30:] = bits[:30]
+    bits[30:, 40:50] ^= True
+    bits[59] = bits[58]
+    prints = spark.createDataFrame(list(enumerate(as_hex(bits))), "doc_id long, fingerprint string")
+    near = likeness(bits[:, None], bits[None]) >= 0.8
+    got = {r.doc_id: (r.first_near, r.n_near) for r in prints.join(near_prints(prints), "fingerprint").collect()}
+    assert got == {i: (int(near[i].argmax()), int(near[i].sum()) - 1) for i in range(60)}
+    assert {(r.doc_id, r.match_id) for r in banded_matches(prints).collect()} == {
+        (i, int(near[i].argmax())) for i in range(60) if near[i].argmax() < i}
