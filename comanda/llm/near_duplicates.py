@@ -1,9 +1,8 @@
 """Exact similarity join of documents on their word shingles.
 
-Documents are the rows and shingles the columns of a sparse incidence matrix;
-the product of the matrix with its transpose holds every overlap. Two documents
-link when ``100 * overlap >= min_percent * union``. Only parts of the product
-that can reach this bound are computed:
+Documents are the rows and shingles the columns of a sparse incidence matrix.
+Two documents link when ``100 * overlap >= min_percent * union``. Only pairs of
+rows that can reach this bound are compared:
 
 1. Equal shingle sets form one row, whatever their number.
 2. Linked sets of sizes a and b share at least ``min_percent`` of each. In any
@@ -11,8 +10,8 @@ that can reach this bound are computed:
    Rows whose first columns are mostly their own drop out.
 3. The remaining rows fall into groups that share leading columns, rare ones
    first. A group is cut into blocks of bounded size by ascending set size, and
-   each pair of blocks is one task's product. Counts that can't reach the bound
-   for the two sizes are discarded.
+   each pair of blocks is one task's product. An index of rare columns gives the
+   candidates, and their sets are intersected in full.
 
 Nothing is sampled or capped; a group of any size is spread over more blocks.
 """
@@ -77,9 +76,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def block_links(ids: list, sets: list[np.ndarray], side: list[int], min_percent: int) -> list[tuple]:
     """Links within one block (all sides 0) or between two blocks (sides 0 and 1).
 
-    Rows enter by ascending size. Each adds up its counts over the rare leading
-    columns of the rows before it, keeps the candidates whose sizes allow a
-    link, and takes the exact overlap for those. A row already joined to a
+    Rows enter by ascending size. Each finds the rows before it that share one of
+    its rare leading columns, keeps the candidates whose sizes allow a link, and
+    takes the exact overlap for those. A row already joined to a
     candidate through other links is not compared again.
     """
     columns, frequency = np.unique(np.concatenate(sets), return_counts=True)
