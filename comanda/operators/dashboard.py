@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import money_sum, round_half_up, to_day, weekday0
-from comanda.operators.delivery import delivery_hotspots
+from comanda.functions.columns import (mean, minutes, money_sum, ntz_literal, percentile_minutes, ratio,
+                                       round_half_up, to_day, weekday0)
 from comanda.operators.sales import sales_daily, sales_hourly
-from comanda.plans.building import orders_for
-from comanda.plans.scope import Scope
+from comanda.plans.building import deliveries_at_addresses, orders_for
+from comanda.plans.scope import Scope, preset_periods
 from comanda.sources.tables import tables
 
+#: Day-area groups with the slowest deliveries that a period's delivery time is the mean of.
+HOTSPOTS = 5
+
 
 def totals_of_daily(daily: DataFrame) -> DataFrame:
     """Sums over daily rows; the ticket is the unweighted mean of daily tickets."""
@@ -51,41 +54,77 @@ def period_comparison(spark: SparkSession, source, start: dt.datetime | None = N
 
     ``change_pct`` is null when the previous value is 0 or null; for the
     delivery time the sign is inverted so that faster reads positive. With
-    no bounds given, the last 30 days of data are compared.
+    no bounds given, the last 30 days of data are compared. Both periods come
+    from one pass over the orders and one over the deliveries.
     """
     t = tables(spark, source)
     if start is None or end is None:
         start, end = default_period(spark, t)
-    base = scope or Scope()
-    previous_start = start - (end - start)
-    frames = []
-    for label, (lo, hi) in (("current", (start, end)), ("previous", (previous_start, start))):
-        s = base.with_period(lo, hi)
-        totals = dashboard_totals(spark, t, s)
-        hot = delivery_hotspots(spark, t, s).agg(
-            F.avg("avg_delivery_minutes").alias("avg_delivery"))
-        # Both sides are single-row aggregates, joined on a constant key.
-        row = (totals.withColumn("k", F.lit(1)).join(hot.withColumn("k", F.lit(1)), "k")
-               .select(F.lit(label).alias("period"),
-                       F.col("revenue").cast("double").alias("revenue"),
-                       F.col("orders").cast("double").alias("orders"),
-                       F.col("avg_ticket").cast("double").alias("avg_ticket"),
-                       (F.coalesce("avg_delivery", F.lit(0.0)) if label == "current"
-                        else F.col("avg_delivery")).alias("avg_delivery")))
-        frames.append(row)
-    both = frames[0].unionByName(frames[1])
-    long = both.select("period", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-        for m in ("revenue", "orders", "avg_ticket", "avg_delivery")])).alias("mv"))
-    wide = (long.groupBy(F.col("mv.measure").alias("measure"))
-            .agg(F.max(F.when(F.col("period") == "current", F.col("mv.value"))).alias("current"),
-                 F.max(F.when(F.col("period") == "previous", F.col("mv.value"))).alias("previous")))
-    change = F.when(F.col("measure") == "avg_delivery",
-                    F.try_divide(F.lit(100.0) * (F.col("previous") - F.col("current")),
-                                 F.col("previous"))).otherwise(
-        F.try_divide(F.lit(100.0) * (F.col("current") - F.col("previous")), F.col("previous")))
-    return wide.select("measure", "current", "previous",
-                       F.when(F.col("previous") != 0, change).alias("change_pct"))
+    if start >= end:
+        raise ValueError("start must be before end")
+    both = (scope or Scope()).with_period(start - (end - start), end)
+    is_current = F.col("created_at") >= ntz_literal(start)
+    day = to_day("created_at").alias("day")
+    daily = orders_for(t, both, completed=True).groupBy(is_current.alias("is_current"), day).agg(
+        money_sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    areas = deliveries_at_addresses(t, both, completed=True, cols=("created_at",)).groupBy(
+        is_current.alias("is_current"), day, "city", "neighborhood").agg(
+        F.count(F.lit(1)).alias("deliveries"), mean(minutes("delivery_seconds")).alias("avg_minutes"),
+        percentile_minutes("delivery_seconds", 0.9).alias("p90_minutes"))
+    slowest = Window.partitionBy("is_current").orderBy(
+        F.desc("p90_minutes"), F.desc("deliveries"), "day", F.asc_nulls_first("city"), F.asc_nulls_first("neighborhood"))
+    hotspots = areas.withColumn("place", F.row_number().over(slowest)).where(F.col("place") <= HOTSPOTS)
+
+    def value(measure: Column, current: bool) -> Column:
+        return F.when(F.col("is_current") == current, measure)
+
+    def pair(name: str, current: Column, previous: Column) -> Column:
+        return F.struct(F.lit(name).alias("measure"), current.cast("double").alias("current"),
+                        previous.cast("double").alias("previous")).alias(name)
+
+    ticket = ratio(F.col("revenue"), F.col("orders"))
+    totals = daily.agg(*[
+        pair(name, *[F.coalesce(total(value(column, now)), F.lit(0)) for now in (True, False)])
+        for name, total, column in (("revenue", F.sum, F.col("revenue")), ("orders", F.sum, F.col("orders")),
+                                    ("avg_ticket", F.avg, ticket))])
+    times = hotspots.agg(pair("avg_delivery", F.coalesce(F.avg(value(F.col("avg_minutes"), True)), F.lit(0.0)),
+                              F.avg(value(F.col("avg_minutes"), False))))
+    # Both sides are one row.
+    measures = totals.crossJoin(times).select(F.inline(F.array("revenue", "orders", "avg_ticket", "avg_delivery")))
+    better_by = F.when(F.col("measure") == "avg_delivery", F.col("previous") - F.col("current")).otherwise(
+        F.col("current") - F.col("previous"))
+    change = F.try_divide(F.lit(100.0) * better_by, F.col("previous"))
+    return measures.withColumn("change_pct", change)
+
+
+def period_comparison_bounds(spark: SparkSession, source, start: dt.datetime = dt.datetime(2026, 4, 2),
+                             end: dt.datetime = dt.datetime(2026, 7, 1), scope: Scope | None = None) -> DataFrame:
+    """``period_comparison`` of an explicit period, by default the 90 days to the end of June 2026."""
+    return period_comparison(spark, source, start, end, scope)
+
+
+def dashboard_presets(spark: SparkSession, source, as_of: dt.date | None = None,
+                      scope: Scope | None = None) -> DataFrame:
+    """The totals of every period preset and of the equally long period before it.
+
+    ``as_of`` is the last day of the current periods, by default that of the latest
+    order. The presets overlap, so the orders are summed once per day, and each
+    period adds up its days. Periods without completed orders have zeros; without
+    any order and date, the eight rows have no days.
+    """
+    t = tables(spark, source)
+    if as_of is None:
+        as_of = t.sale_orders.agg(to_day(F.max("created_at"))).first()[0]
+    periods = preset_periods(as_of)
+    span = scope or Scope()
+    if as_of is not None:
+        span = span.with_period(min(p[2] for p in periods), as_of + dt.timedelta(days=1))
+    daily = orders_for(t, span, completed=True).groupBy(to_day("created_at").alias("day")).agg(
+        money_sum("total_amount").alias("day_revenue"), F.count(F.lit(1)).alias("day_orders"))
+    known = spark.createDataFrame(periods, "preset string, period string, first_day date, last_day date")
+    return known.join(daily, F.col("day").between(F.col("first_day"), F.col("last_day")), "left").groupBy(*known.columns).agg(
+        money_sum("day_revenue").alias("revenue"), F.coalesce(F.sum("day_orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.avg(ratio(F.col("day_revenue"), F.col("day_orders"), None)), F.lit(0.0)).alias("avg_ticket"))
 
 
 def revenue_day_by_store(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:

@@ -59,7 +59,8 @@ class Scope:
         if self.start is not None:
             cond = cond & (F.col("month") >= F.trunc(date_literal(self.start), "month"))
         if self.end is not None:
-            cond = cond & (F.col("month") <= F.trunc(date_literal(self.end), "month"))
+            last = F.to_date(ntz_literal(self.end) - F.expr("INTERVAL '0.000001' SECOND"))
+            cond = cond & (F.col("month") <= F.trunc(last, "month"))
         return cond
 
     def apply(self, orders: DataFrame) -> DataFrame:
@@ -106,20 +107,22 @@ def child_rows(t: Tables, name: str, scope: Scope | None) -> DataFrame:
     return (scope or ALL).within_months(t.table(name))
 
 
-def period(days: int = 30, as_of: dt.datetime | None = None,
-           include_end_day: bool = False) -> tuple[dt.datetime, dt.datetime]:
-    """Bounds of the last ``days`` days: midnight ``days`` ago up to ``as_of``.
+#: Days that each period preset of the dashboards covers, its last day included.
+PRESETS = {"today": 1, "7days": 7, "30days": 30, "90days": 90}
 
-    ``as_of`` is explicit (never the wall clock); with ``include_end_day``
-    the end moves to the midnight after ``as_of`` so its whole day counts.
+
+def preset_periods(as_of: dt.date | None) -> list[tuple[str, str, dt.date | None, dt.date | None]]:
+    """Preset, ``current`` or ``previous``, first and last day of every preset's two periods.
+
+    The current period ends with ``as_of`` (never the wall clock), the previous one on
+    the day before the current one begins. Without a date the days are None.
     """
-    if as_of is None:
-        raise ValueError("as_of is required")
-    start = dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time())
-    end = as_of
-    if include_end_day:
-        end = dt.datetime.combine(as_of.date() + dt.timedelta(days=1), dt.time())
-    return start, end
+    found = []
+    for preset, days in PRESETS.items():
+        for number, period in enumerate(("current", "previous")):
+            last = as_of and as_of - dt.timedelta(days=number * days)
+            found.append((preset, period, last and last - dt.timedelta(days=days - 1), last))
+    return found
 
 
 def effective_stores(allowed: list[int] | None, requested: list[int] | None) -> Scope:

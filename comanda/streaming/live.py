@@ -17,6 +17,8 @@ of arrival and a stop at any point lead to the rollups of a full rebuild.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +55,13 @@ def distinct_days(df: DataFrame) -> set:
     return {row["day"] for row in df.select("day").distinct().collect()}
 
 
+def at_once(write: Callable, names: Iterable[str]) -> None:
+    """Write several tables side by side: most of a small write is waiting for its files."""
+    names = list(names)
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(write, names))
+
+
 class LiveRollups:
     """The stored orders and changes, and the rollup tables that follow from them."""
 
@@ -68,8 +77,7 @@ class LiveRollups:
         """Make the folders that are read before anything is written to them."""
         tables = {"orders": ORDER_SCHEMA, "changes": CHANGE_SCHEMA, "pending-0": CHANGE_SCHEMA, "pending-1": CHANGE_SCHEMA}
         tables |= {name: self._rollup_schema(name) for name in ROLLUPS}
-        for name, schema in tables.items():
-            self._append(self.spark.createDataFrame([], _with_day(schema)), name)
+        at_once(lambda name: self._append(self.spark.createDataFrame([], _with_day(tables[name])), name), tables)
 
     def _rollup_schema(self, name: str) -> StructType:
         return StructType([*ROLLUPS[name][0](self.spark, self.t).schema.fields]).add("marker", "boolean")
@@ -131,10 +139,14 @@ class LiveRollups:
         orders = self.merged(days).persist()
         t = self._children(orders, days)
         markers = self.spark.createDataFrame([(d, True) for d in days], "day date, marker boolean")
-        for name, (build, time_col) in ROLLUPS.items():
+
+        def replace_days(name: str) -> None:
+            build, time_col = ROLLUPS[name]
             rows = build(self.spark, t).withColumn("day", F.to_date(time_col)).withColumn("marker", F.lit(False))
             (rows.unionByName(markers, allowMissingColumns=True).repartition("day").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.out_dir}/{name}"))
+
+        at_once(replace_days, ROLLUPS)
         orders.unpersist()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
