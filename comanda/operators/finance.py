@@ -18,9 +18,9 @@ from comanda.sources.tables import Tables, tables
 
 
 def completed_payments(t: Tables, scope: Scope | None = None) -> DataFrame:
-    """Payments of completed orders, with the order's channel."""
+    """Payments of completed orders, with the order's channel and store."""
     orders = orders_for(t, scope, completed=True).select(F.col("id").alias("sale_id"),
-                                                         "channel_id")
+                                                         "channel_id", "store_id")
     payments = child_rows(t, "payments", scope)
     return payments.select("sale_id", "payment_type_id", "value").join(orders, "sale_id")
 
