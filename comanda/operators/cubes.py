@@ -13,9 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import (date_literal, hour_start, is_cancelled, is_completed, mean,
-                                       minutes, money_sum, month_start, ntz_literal,
-                                       percentile_minutes, ratio, to_day, week_start)
+from comanda.functions.columns import (date_literal, hour_start, is_cancelled, is_completed, money_sum,
+                                       month_start, ntz_literal, ratio, to_day, week_start)
 from comanda.plans.building import orders_for
 from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
@@ -23,21 +22,53 @@ from comanda.sources.tables import Tables, tables
 SEGMENTS = {"completed": "COMPLETED", "cancelled": "CANCELLED"}
 
 
+#: Dimensions of the order cube besides time, with their columns.
+CUBE_DIMENSIONS = {"status": "sale_status_desc", "store": "store_id", "channel": "channel_id", "customer": "customer_id",
+                   "discount_reason": "discount_reason", "origin": "origin"}
+
+
+def _segment(orders: DataFrame, segment: str | None) -> DataFrame:
+    """Only the completed or only the cancelled orders; all for None."""
+    if segment is None:
+        return orders
+    if segment not in SEGMENTS:
+        raise ValueError(f"unknown segment {segment!r}")
+    return orders.where(F.col("sale_status_desc") == F.lit(SEGMENTS[segment]))
+
+
+def _cube_measures() -> list[Column]:
+    amount = money_sum("total_amount")
+    return [F.count(F.lit(1)).alias("count"), amount.alias("total_amount"),
+            money_sum("total_amount_items").alias("total_items_value"),
+            ratio(amount, F.count(F.lit(1))).alias("average_ticket"),
+            F.count_if(is_completed()).alias("completed_orders"),
+            F.count_if(is_cancelled()).alias("cancelled_orders")]
+
+
+def sales_cube_dimensions(spark: SparkSession, source, dimensions: Iterable[str] = tuple(CUBE_DIMENSIONS),
+                          segment: str | None = None, scope: Scope | None = None) -> DataFrame:
+    """The order cube's measures for every member of each chosen dimension.
+
+    One scan answers all dimensions: an order counts once in each. The name of the
+    dimension is part of the key, so a missing customer or reason is a member
+    (null) of its own dimension. Every dimension adds up to the same totals.
+    """
+    chosen = list(dict.fromkeys(dimensions))
+    unknown = [d for d in chosen if d not in CUBE_DIMENSIONS]
+    if unknown or not chosen:
+        raise ValueError(f"unknown dimensions: {unknown}; choose from {list(CUBE_DIMENSIONS)}")
+    orders = _segment(orders_for(tables(spark, source), scope), segment)
+    members = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(CUBE_DIMENSIONS[d]).cast("string").alias("member"))
+                        for d in chosen])
+    rows = orders.select(F.inline(members), "total_amount", "total_amount_items", "sale_status_desc")
+    return rows.groupBy("dimension", "member").agg(*_cube_measures())
+
+
 def sales_cube(spark: SparkSession, source, scope: Scope | None = None,
                segment: str | None = None) -> DataFrame:
     """Order cube by (day, store, channel): counts, amounts, ticket, completed and cancelled."""
-    orders = orders_for(tables(spark, source), scope)
-    if segment is not None:
-        if segment not in SEGMENTS:
-            raise ValueError(f"unknown segment {segment!r}")
-        orders = orders.where(F.col("sale_status_desc") == F.lit(SEGMENTS[segment]))
-    amount = money_sum("total_amount")
-    return orders.groupBy(to_day("created_at").alias("day"), "store_id", "channel_id").agg(
-        F.count(F.lit(1)).alias("count"), amount.alias("total_amount"),
-        money_sum("total_amount_items").alias("total_items_value"),
-        ratio(amount, F.count(F.lit(1))).alias("average_ticket"),
-        F.count_if(is_completed()).alias("completed_orders"),
-        F.count_if(is_cancelled()).alias("cancelled_orders"))
+    orders = _segment(orders_for(tables(spark, source), scope), segment)
+    return orders.groupBy(to_day("created_at").alias("day"), "store_id", "channel_id").agg(*_cube_measures())
 
 
 def completed_lines(t: Tables, order_cols: Sequence[str], scope: Scope | None = None) -> DataFrame:
@@ -73,11 +104,15 @@ def delivery_cube(spark: SparkSession, source, scope: Scope | None = None) -> Da
     addresses = child_rows(t, "delivery_addresses", scope).select(
         F.col("sale_id").alias("id"), "city", "neighborhood")
     joined = orders.join(addresses, "id", "left")
-    return joined.groupBy(to_day("created_at").alias("day"), "city", "neighborhood").agg(
-        F.count_distinct("id").alias("deliveries"),
-        mean(minutes("delivery_seconds")).alias("avg_delivery_minutes"),
-        mean(minutes("production_seconds")).alias("avg_production_minutes"),
-        percentile_minutes("delivery_seconds", 0.9).alias("p90_delivery_minutes"))
+    # Address rows are counted per order first, so that no distinct count stands beside the percentile.
+    area = [to_day("created_at").alias("day"), "city", "neighborhood"]
+    orders = joined.groupBy(*area, "id", "delivery_seconds", "production_seconds").agg(F.count(F.lit(1)).alias("n"))
+    prepared = F.when(F.col("production_seconds").isNotNull(), F.col("n"))
+    return orders.groupBy("day", "city", "neighborhood").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        ratio(F.sum(F.col("delivery_seconds") * F.col("n")), F.sum("n") * 60, None).alias("avg_delivery_minutes"),
+        ratio(F.sum(F.col("production_seconds") * F.col("n")), F.sum(prepared) * 60, None).alias("avg_production_minutes"),
+        (F.percentile("delivery_seconds", F.lit(0.9), F.col("n")) / 60).alias("p90_delivery_minutes"))
 
 
 MEASURES = ("revenue", "orders", "avg_ticket")

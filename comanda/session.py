@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,13 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (streaming checkpoints, staging)."""
     return f"{work_dir(spark)}/comanda/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def at_once(job: Callable, names: Iterable[str]) -> list:
+    """Run one job per table side by side and return their results.
+
+    Most of a small write is waiting for its files; the jobs share the session's tasks.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(len(names)) as pool:
+        return list(pool.map(job, names))

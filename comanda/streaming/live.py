@@ -17,8 +17,6 @@ of arrival and a stop at any point lead to the rollups of a full rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +25,7 @@ from pyspark.sql.types import DateType, StructType
 
 from comanda.functions.columns import to_day
 from comanda.operators.rollups import ROLLUPS
-from comanda.session import run_dir, work_dir
+from comanda.session import at_once, run_dir, work_dir
 from comanda.sources.tables import Tables, schema_of, tables
 from comanda.streaming.changes import CHANGED_COLUMNS, ORDER_COLUMNS, apply_winners, winners
 
@@ -55,13 +53,6 @@ def distinct_days(df: DataFrame) -> set:
     return {row["day"] for row in df.select("day").distinct().collect()}
 
 
-def at_once(write: Callable, names: Iterable[str]) -> None:
-    """Write several tables side by side: most of a small write is waiting for its files."""
-    names = list(names)
-    with ThreadPoolExecutor(len(names)) as pool:
-        list(pool.map(write, names))
-
-
 class LiveRollups:
     """The stored orders and changes, and the rollup tables that follow from them."""
 

@@ -32,3 +32,27 @@ def test_documents_round_trip(spark, odd):
     want_pay = payments.join(orders.select(F.col("id").alias("sale_id")), "sale_id").agg(
         F.sum("value")).first()[0]
     assert got_pay == want_pay
+
+
+def test_chosen_orders_read_only_their_months(spark, sf0001, scratch):
+    """In a store by month, two orders of one month leave all other months unread."""
+    from comanda.sources.ingest import load_order_store
+    from comanda.sources.tables import DIMENSIONS, Tables
+
+    load_order_store(spark, sf0001, scratch)
+    facts = {n: spark.read.parquet(f"{scratch}/{n}.parquet")
+             for n in ("sale_orders", "order_lines", "line_addons", "payments", "delivery_addresses")}
+    t = Tables.from_frames(spark, **facts, **{n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in DIMENSIONS})
+    ids = [r.id for r in facts["sale_orders"].where("month = '2026-03-01'").orderBy("id").limit(2).collect()]
+    chosen = documents.chosen_tables(t, ids)
+    assert {r.month.month for r in chosen.order_lines.select("month").distinct().collect()} == {3}
+    assert {r.month.month for r in chosen.line_addons.select("month").distinct().collect()} <= {3}
+    found = documents.sale_documents_flat(spark, t, ids)
+    want = documents.sale_documents_flat(spark, sf0001).where(F.col("sale_id").isin(ids))
+    assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0 < found.count()
+    assert {r.sale_id for r in documents.sale_documents(spark, t, sale_ids=ids).collect()} == set(ids)
+
+
+def test_no_total_time_when_a_part_is_zero(spark):
+    rows = spark.createDataFrame([(60, 30), (0, 30), (60, 0), (None, 30)], "production_seconds int, delivery_seconds int")
+    assert [r[0] for r in rows.select(documents.total_seconds()).collect()] == [90, None, None, None]

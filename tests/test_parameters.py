@@ -62,3 +62,14 @@ def test_ranking_and_metric_parameters(spark, sf001):
     total = cubes.metric_query(spark, sf001, measure="orders", dimensions=["store"], grain="week")
     assert total.agg(F.sum("value")).first()[0] == spark.read.parquet(
         f"{sf001}/sale_orders.parquet").count()
+
+
+def test_cube_dimensions_add_up_and_reject_unknown_names(spark, odd):
+    cube = cubes.sales_cube_dimensions(spark, odd, ["origin", "customer", "origin"], "completed")
+    sums = cube.groupBy("dimension").agg(F.sum("count"), F.sum("total_amount"), F.sum("cancelled_orders")).collect()
+    assert {r[0] for r in sums} == {"origin", "customer"} and len({tuple(r)[1:] for r in sums}) == 1 and sums[0][3] == 0
+    assert cube.where("dimension = 'customer' and member is null").count() == 1
+    with pytest.raises(ValueError):
+        cubes.sales_cube_dimensions(spark, odd, ["store", "city"])
+    with pytest.raises(ValueError):
+        cubes.sales_cube_dimensions(spark, odd, segment="pending")
