@@ -32,14 +32,14 @@ def merge(symbols: Sequence, rank: Callable) -> list:
 class Neighbours:
     """Tells which tokens can stand side by side."""
 
-    def __init__(self, rank: Callable, symbols: Callable):
-        self.rank, self.symbols, self.known = rank, symbols, {}
+    def __init__(self, rank: Callable, symbols: Callable, entries: int = CACHE_ENTRIES):
+        self.rank, self.symbols, self.entries, self.known = rank, symbols, entries, {}
 
     def allowed(self, left, right) -> bool:
         """``left`` may be None for the start of a word."""
         key = left, right
         if key not in self.known:
-            if len(self.known) >= CACHE_ENTRIES:
+            if len(self.known) >= self.entries:
                 self.known.clear()
             whole = right if left is None else left + right
             wanted = [right] if left is None else [left, right]

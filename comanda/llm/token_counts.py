@@ -23,9 +23,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.merges import CACHE_ENTRIES, Neighbours
+from comanda.llm.merges import Neighbours
 
 CHUNK_CHARS = 1 << 16
+#: Entries after which the tables of transitions and stretches start anew; some 100 MB a worker.
+CACHE_ENTRIES = 2_000_000
 TOKEN_LIMIT = 512
 #: The words of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -68,7 +70,7 @@ class TokenCounter:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.tokens = {a + b for a, b in merges} | {bytes([b]) for b in range(256)}
         self.prefixes = {t[:n] for t in self.tokens for n in range(len(t))}
-        self.neighbours = Neighbours(lambda a, b: merges.get((a, b)), lambda w: [w[i:i + 1] for i in range(len(w))])
+        self.neighbours = Neighbours(lambda a, b: merges.get((a, b)), lambda w: [w[i:i + 1] for i in range(len(w))], CACHE_ENTRIES)
         self.stretches: dict[str, int] = {}
         self.forget()
 
