@@ -141,7 +141,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     places = repeated_spans(docs, min_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "hash")).alias("spans"))
     plain = docs.drop("n_sentences", "removed_sentences")
-    kept = [F.col(f"`{c.replace('`', '``')}`") for c in plain.columns]
+    # The text travels once, beside the other columns.
+    kept = [F.col(f"`{c.replace('`', '``')}`") for c in plain.columns if c != "text"]
     joined = plain.select(F.struct(*kept).alias("row"), F.col("doc_id").cast("long").alias("key"),
                           F.col("text").cast("string").alias("text"))
     joined = joined.join(places.withColumnRenamed("doc_id", "key"), "key", "left")
