@@ -7,6 +7,9 @@ always do. Only passages whose name occurs again are then hashed in full and gro
 over the whole corpus. The first occurrence, by doc_id and place, stays; words
 covered by any later occurrence go. A longer repeat is covered by its passages from
 its first word to its last.
+
+A text that an earlier document holds as a whole needs no search: all its passages are
+later occurrences.
 """
 
 from __future__ import annotations
@@ -90,10 +93,20 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """The doc_id of every document whose only text an earlier one has too."""
+    rows = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.md5(F.col("text").cast("string")).alias("digest"))
+    texts = stored(rows.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.max("digest").alias("other")), "text-digests")
+    first = texts.select("doc_id", F.explode(F.array_distinct(F.array("digest", "other"))).alias("digest")).groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    return texts.where("digest = other").join(first, "digest").where("doc_id > first").select("doc_id")
+
+
+def repeated_spans(docs: DataFrame, copies: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every occurrence but the first of each passage of ``min_words`` words that the corpus repeats.
 
-    Returns doc_id and the passage's first word and hash. An occurrence that overlaps
+    ``copies`` (see ``copied_texts``) are left out. Returns doc_id and the passage's first word and hash. An occurrence that overlaps
     the first one belongs to it. Rows without doc_id or text have no passages here.
     """
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +131,7 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id is not null")
-    named = stored(texts.mapInArrow(names, "doc_id long, name long"), "passage-names")
+    named = stored(texts.mapInArrow(names, "doc_id long, name long"), "passage-names").join(copies, "doc_id", "left_anti")
     again = named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
     wanted = named.join(again, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     spans = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "names")
@@ -138,8 +151,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     they are. Rows that repeat both doc_id and text are one document and keep the
     same words.
     """
-    places = repeated_spans(docs, min_words).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "hash")).alias("spans"))
+    copies = stored(copied_texts(docs), "copied-texts")
+    places = repeated_spans(docs, copies, min_words).groupBy("doc_id").agg(
+        F.collect_set(F.struct("first", "hash")).alias("spans"), F.lit(False).alias("copied"))
+    places = places.unionByName(copies.withColumn("copied", F.lit(True)), allowMissingColumns=True)
     plain = docs.drop("n_sentences", "removed_sentences")
     # The text travels once, beside the other columns.
     kept = [F.col(f"`{c.replace('`', '``')}`") for c in plain.columns if c != "text"]
@@ -164,6 +179,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             np.add.at(covers, at, 1)
             np.add.at(covers, at + min_words, -1)
             gone = np.cumsum(covers)[:-1] > 0
+            whole = pc.fill_null(batch["copied"], False).to_numpy(zero_copy_only=False) & (np.diff(found.begins) >= min_words)
+            gone |= whole[found.text_of]
 
             sentence = found.sentences()
             owner = found.text_of[np.flatnonzero(np.diff(sentence, prepend=-1))]
@@ -182,7 +199,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
                 ["row", "clean", "n_sentences", "removed_sentences"])
 
     schema = joined.select("row").schema.add("clean", "string").add("n_sentences", "integer").add("removed_sentences", "integer")
-    out = joined.select("row", "text", "spans").mapInArrow(cut, schema)
+    out = joined.select("row", "text", "spans", "copied").mapInArrow(cut, schema)
     return out.select(*[F.col("clean").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in plain.columns],
                       "n_sentences", "removed_sentences")
 

@@ -67,3 +67,11 @@ def test_passages_that_begin_and_end_inside_sentences(spark):
 
 def test_a_loop_keeps_its_first_passage(spark):
     assert cut(spark, [(1, "same " * 100), (2, "other " * 60)]) == {1: ("same " * 40, 1), 2: ("other " * 60, 0)}
+
+
+def test_rows_that_repeat_an_id_or_a_text(spark):
+    passage, own = sentences("p", 5), sentences("o", 1)
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, passage + own), (3, passage), (3, passage), (4, sentences("s", 2)), (5, sentences("s", 2))],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in remove_repeated_spans(docs).collect())
+    assert got == [(1, passage), (2, ""), (2, own), (3, ""), (3, ""), (4, sentences("s", 2)), (5, sentences("s", 2))]
