@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.columns import cents, money_sum, month_start, to_day, week_start
+from comanda.functions.columns import (cents, is_cancelled, is_completed, money_sum, money_sum_if,
+                                       month_start, to_day, week_start)
 from comanda.plans.building import counted_lines, orders_for
 from comanda.plans.scope import Scope
 from comanda.session import work_dir
@@ -224,3 +225,30 @@ def trend_cancellations(spark: SparkSession, source, scope: Scope | None = None)
         F.count_if(F.col("sale_status_desc") == "CANCELLED").alias("cancelled"),
         F.count(F.lit(1)).alias("total"))
 
+
+def store_anomalies(spark: SparkSession, source, scope: Scope | None = None, threshold: float = 3.5) -> DataFrame:
+    """Days on which a store's figures are far from what is usual for that weekday.
+
+    The usual value is the median over the store's same weekdays, and the spread the
+    median distance from it, so that the unusual days themselves hardly move either.
+    Counts and revenue have a value on every day of the data; mean preparation and
+    delivery times only on days with one. A figure that hardly ever changes gives none.
+    """
+    done, day = is_completed(), F.col("day")
+    daily = orders_for(tables(spark, source), scope).groupBy("store_id", to_day("created_at").alias("day")).agg(
+        F.count_if(done).cast("double").alias("orders"), money_sum_if(done, "total_amount").cast("double").alias("revenue"),
+        F.count_if(is_cancelled()).cast("double").alias("cancelled"),
+        *[(F.avg(F.when(done, F.col(f"{kind}_seconds"))) / 60).alias(name)
+          for kind, name in (("production", "prep_minutes"), ("delivery", "delivery_minutes"))])
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    # A row per store and calendar day; the span is one row.
+    days = daily.select("store_id").distinct().crossJoin(span).select("store_id", F.explode(F.sequence("first", "last")).alias("day"))
+    counts = ["orders", "revenue", "cancelled"]
+    values = days.join(daily, ["store_id", "day"], "left").fillna(0.0, counts).unpivot(
+        ["store_id", "day"], [*counts, "prep_minutes", "delivery_minutes"], "measure", "value").where("value is not null")
+    alike = Window.partitionBy("store_id", "measure", F.dayofweek(day))
+    values = values.withColumn("usual", F.median("value").over(alike))
+    values = values.withColumn("spread", F.median(F.abs(F.col("value") - F.col("usual"))).over(alike)).where("spread >= 0.000001")
+    score = 0.6745 * (F.col("value") - F.col("usual")) / F.col("spread")
+    return values.withColumn("score", score).where(F.abs("score") >= threshold).select(
+        "store_id", "day", "measure", "value", "usual", "score")
