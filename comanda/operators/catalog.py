@@ -68,8 +68,8 @@ def multi_line_sales(spark: SparkSession, source, min_lines: int = 2,
     """Sample completed orders with at least ``min_lines`` lines, smallest ids first.
 
     With no such order, the completed order with the smallest id is given.
-    Both candidates are top-k picks; the final choice runs over at most
-    ``limit + 1`` rows.
+    One top-k pick puts the orders with enough lines first; the final choice
+    runs over at most ``limit`` rows.
     """
     t = tables(spark, source)
     counts = t.order_lines.groupBy("sale_id").agg(F.count(F.lit(1)).alias("line_count"))
@@ -77,13 +77,8 @@ def multi_line_sales(spark: SparkSession, source, min_lines: int = 2,
         F.col("id").alias("sale_id"), "created_at", "total_amount")
     with_counts = completed.join(counts, "sale_id", "left").withColumn(
         "line_count", F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint"))
-    picks = (with_counts.where(F.col("line_count") >= min_lines).orderBy("sale_id")
-             .limit(limit).withColumn("qualifies", F.lit(True)))
-    fallback = (with_counts.orderBy("sale_id").limit(1)
-                .withColumn("qualifies", F.col("line_count") >= min_lines))
-    both = picks.unionByName(fallback)
-    any_pick = F.max(F.col("qualifies").cast("int")).over(Window.partitionBy())
-    chosen = both.withColumn("any_pick", any_pick).where(
-        (F.col("qualifies") & (F.col("any_pick") == 1)) | (F.col("any_pick") == 0))
-    return (chosen.select("sale_id", "line_count", "created_at", "total_amount")
-            .dropDuplicates(["sale_id"]).orderBy("sale_id"))
+    enough = F.col("line_count") >= min_lines
+    picks = with_counts.orderBy(F.desc(enough), "sale_id").limit(limit)
+    smallest = F.min(F.struct(~enough, F.col("sale_id"))).over(Window.partitionBy())
+    chosen = picks.withColumn("smallest", smallest).where(enough | (F.col("sale_id") == F.col("smallest.sale_id")))
+    return chosen.select("sale_id", "line_count", "created_at", "total_amount").orderBy("sale_id")

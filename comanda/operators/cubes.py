@@ -80,18 +80,22 @@ def completed_lines(t: Tables, order_cols: Sequence[str], scope: Scope | None =
                         "total_price").join(orders, "sale_id")
 
 
-def product_cube(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
-    """Product-sales cube of completed orders by (day, product)."""
+def product_cube(spark: SparkSession, source, scope: Scope | None = None, by: Iterable[str] = ()) -> DataFrame:
+    """Product-sales cube of completed orders by (day, product), and by ``store`` or ``channel`` where asked."""
+    unknown = set(by) - {"store", "channel"}
+    if unknown:
+        raise ValueError(f"unknown dimensions: {sorted(unknown)}; choose from store and channel")
     t = tables(spark, source)
-    lines = completed_lines(t, ["created_at"], scope)
-    per = lines.groupBy(to_day("created_at").alias("day"), "product_id").agg(
+    more = [f"{d}_id" for d in dict.fromkeys(by)]
+    lines = completed_lines(t, ["created_at", *more], scope)
+    per = lines.groupBy(to_day("created_at").alias("day"), *more, "product_id").agg(
         F.sum("quantity").alias("quantity"), F.sum("total_price").alias("revenue"),
         F.sum(F.col("base_price") * F.col("quantity")).alias("base_revenue"),
         F.count_distinct("sale_id").alias("orders"), F.count(F.lit(1)).alias("lines"))
     names = t.table("products").select(F.col("id").alias("product_id"),
                                      F.col("name").alias("product_name"))
     return (per.join(names, "product_id", "left")
-            .select("day", "product_id", "product_name", "quantity", "revenue", "base_revenue",
+            .select("day", *more, "product_id", "product_name", "quantity", "revenue", "base_revenue",
                     "orders",
                     ratio(F.col("revenue"), F.col("lines"), None).alias("avg_revenue_per_order")))
 
@@ -169,6 +173,7 @@ def metric_query(spark: SparkSession, source, measure: str = "revenue",
         orders = orders.where(F.to_date("created_at") <= date_literal(date_to))
     rows = orders.select("id", "store_id", "channel_id", "created_at", "total_amount")
     needed = set(dims) | {d for d, _, _ in filters}
+    repeats = bool(needed & {"product", "city"})
     if "product" in needed:
         names = t.table("products").select(F.col("id").alias("product_id"),
                                          F.col("name").alias("product_name"))
@@ -182,8 +187,9 @@ def metric_query(spark: SparkSession, source, measure: str = "revenue",
     for dim, op, value in filters:
         rows = rows.where(_filter_column(dim, op, value))
     chosen = [_DIM_COLUMN[d] for d in dims]
-    rows = rows.select("id", bucket("created_at", grain).alias("bucket"), *chosen,
-                       "total_amount").dropDuplicates(["id", "bucket", *chosen])
+    rows = rows.select("id", bucket("created_at", grain).alias("bucket"), *chosen, "total_amount")
+    if repeats:
+        rows = rows.dropDuplicates(["id", "bucket", *chosen])
     revenue = F.sum("total_amount").cast("double")
     value = {"revenue": revenue, "orders": F.count(F.lit(1)).cast("double"),
              "avg_ticket": revenue / F.count(F.lit(1))}[measure]

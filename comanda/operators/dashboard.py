@@ -130,20 +130,17 @@ def dashboard_presets(spark: SparkSession, source, as_of: dt.date | None = None,
 def revenue_day_by_store(spark: SparkSession, source, scope: Scope | None = None) -> DataFrame:
     """Daily revenue of every listed store, 0 where it did not sell (chart matrix, long form).
 
-    The grid is days with sales x the store dimension: both are bounded
-    (calendar and a checked dimension), and the grid is the output itself.
+    Each day with sales becomes one row that holds its stores' revenue, so the
+    orders are summed once; the grid of days and listed stores is the output itself.
     """
     t = tables(spark, source)
-    hourly = sales_hourly(spark, t, scope)
-    per = hourly.groupBy(F.to_date("bucket_hour").alias("day"), "store_id").agg(
-        money_sum("revenue").alias("revenue"))
-    days = per.agg(F.array_sort(F.collect_set("day")).alias("days"))
-    stores = t.table("stores").select(F.col("id").alias("store_id"), F.lit(1).alias("k"))
-    grid = (stores.join(F.broadcast(days.withColumn("k", F.lit(1))), "k")
-            .select("store_id", F.explode("days").alias("day")))
-    return (grid.join(per, ["day", "store_id"], "left")
-            .select("day", "store_id", F.date_format("day", "dd/MM").alias("day_label"),
-                    F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")).alias("revenue")))
+    per = sales_hourly(spark, t, scope).groupBy(F.to_date("bucket_hour").alias("day"), "store_id").agg(money_sum("revenue").alias("revenue"))
+    days = per.where("store_id is not null").groupBy("day").agg(
+        F.map_from_entries(F.collect_list(F.struct("store_id", "revenue"))).alias("revenues"))
+    stores = t.table("stores").select(F.col("id").alias("store_id"))
+    return days.crossJoin(stores).select(
+        "day", "store_id", F.date_format("day", "dd/MM").alias("day_label"),
+        F.coalesce(F.try_element_at("revenues", F.col("store_id")), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
 
 
 def revenue_by_channel_store(spark: SparkSession, source,

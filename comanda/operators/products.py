@@ -145,8 +145,11 @@ def most_customized_legacy(spark: SparkSession, source, scope: Scope | None = No
 
 
 def _addons_on_existing_lines(t: Tables, scope: Scope | None, completed: bool) -> DataFrame:
-    """Top-level add-ons pre-aggregated per (line, item), kept when the line's order exists."""
-    per_line_item = top_level_addons(t, scope).groupBy("line_id", "item_id").agg(
+    """Top-level add-ons pre-aggregated per (line, item), kept when the line's order exists.
+
+    They are dealt by line once, which serves both the sums and the join.
+    """
+    per_line_item = top_level_addons(t, scope).repartition("line_id").groupBy("line_id", "item_id").agg(
         F.sum("quantity").alias("qty"), F.sum("amount").alias("amount"),
         F.sum("price").alias("price"), F.count(F.lit(1)).alias("rows"))
     orders = orders_for(t, scope, completed).select(F.col("id").alias("sale_id"))

@@ -73,3 +73,18 @@ def test_cube_dimensions_add_up_and_reject_unknown_names(spark, odd):
         cubes.sales_cube_dimensions(spark, odd, ["store", "city"])
     with pytest.raises(ValueError):
         cubes.sales_cube_dimensions(spark, odd, segment="pending")
+
+
+def test_product_cube_by_store_adds_up(spark, odd):
+    whole, split = cubes.product_cube(spark, odd), cubes.product_cube(spark, odd, by=["store", "channel"])
+    assert split.columns[:4] == ["day", "store_id", "channel_id", "product_id"]
+    sums = [df.agg(F.sum("orders"), F.round(F.sum("quantity"), 6)).first() for df in (whole, split)]
+    assert sums[0] == sums[1]
+    with pytest.raises(ValueError):
+        cubes.product_cube(spark, odd, by=["city"])
+
+
+def test_multi_line_sales_without_enough_lines(spark, odd):
+    assert [r.sale_id for r in catalog.multi_line_sales(spark, odd, min_lines=10_000).collect()] == [
+        spark.read.parquet(f"{odd}/sale_orders.parquet").where("sale_status_desc = 'COMPLETED'").agg(F.min("id")).first()[0]]
+    assert all(r.line_count >= 4 for r in catalog.multi_line_sales(spark, odd, min_lines=4).collect())
