@@ -4,8 +4,10 @@ Every pair of neighbouring words of a text is joined with the places where the
 same pair stands in a template. The difference of the two places is a diagonal:
 a passage that follows the template puts all its pairs on one, and a word more or
 less moves it to a neighbouring one. A template whose pairs all vote for one
-diagonal stands there word for word; for longer notices, neighbouring diagonals
-are merged and the share of the template that they cover decides.
+diagonal stands there word for word. For longer notices, neighbouring diagonals
+are merged, and the share of the template's places that they cover decides. As
+they lie close together, so does the passage: it is no longer than the template
+and a few words, and a pair that repeats covers its place only once.
 
 The work is done by Spark's own functions. The templates are a short, fixed list.
 """
@@ -32,10 +34,15 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
     "subject to the terms of the mozilla public license": "mpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-notice",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-grant",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-2.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
 }
 LEAST_SHARE = 0.75
-#: Words that may be missing or extra between two parts of a notice.
-SLACK = 2
+#: Words that may be missing from or extra in a notice. A notice has at most 64 words.
+SLACK = 4
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -73,15 +80,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
              .where((F.col("own_left") == F.col("left")) & (F.col("own_right") == F.col("right"))))
     diagonals = (votes.groupBy("doc_id", "row", "template", "label", "exact", "pairs",
                                (F.col("place") - F.col("template_place")).alias("diagonal"))
-                 .agg(F.count("*").alias("votes"), F.min("template_place").alias("from"), F.max("template_place").alias("to")))
+                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("template_place"))).alias("places")))
 
-    template = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(template) > SLACK, F.lit(True))
-    runs = (diagonals.withColumn("run", F.sum((apart | F.col("exact")).cast("int")).over(template))
-            .groupBy("doc_id", "row", "template", "label", "exact", "pairs", "run")
-            .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
-    found = F.col("template").isNotNull() & F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise(
-        F.col("votes") >= LEAST_SHARE * F.col("pairs"))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, SLACK)
+    places = F.when(F.col("exact"), F.col("places")).otherwise(F.bit_or("places").over(near))
+    runs = diagonals.withColumn("covered", F.bit_count(places)).withColumnRenamed("diagonal", "start")
+    found = F.col("template").isNotNull() & (F.col("covered") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE) * F.col("pairs"))
     base = found & F.col("exact")
 
     def labels(which):
@@ -93,7 +97,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         labels(base).alias("base_labels"), labels(found).alias("labels"),
-        F.coalesce(F.max(F.when(F.col("template").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))), F.lit(0.0)).alias("score"),
+        F.coalesce(F.max(F.when(F.col("template").isNotNull(), F.col("covered") / F.col("pairs"))), F.lit(0.0)).alias("score"),
     ).drop("row")
 
 

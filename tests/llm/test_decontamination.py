@@ -66,3 +66,20 @@ def test_finds_far_apart_in_one_partition(spark):
     table = spark.createDataFrame([(i, t, "") for i, t in docs], DOCS).coalesce(1)
     found = benchmark_matches(table, spark.createDataFrame([(1, item, "")], ITEMS))
     assert sorted(r.doc_id for r in found.collect()) == [10, 1900]
+
+
+def test_short_items_equal_a_plain_search(spark):
+    draw = random.Random(8)
+    few = [f"v{i}" for i in range(12)]
+    docs = [(i, " ".join(draw.choice(few) for _ in range(draw.choice([0, 1, 3, 9, 200])))) for i in range(60)]
+    items = [(n, " ".join(draw.choice(few) for _ in range(1 + n % 6))) for n in range(60)]
+    got = {key for key, r in matches(spark, docs, items).items() if r.containment == 1.0}
+    want = {(i, n) for i, text in docs for n, item in items if f" {item} " in f" {text} "}
+    assert want <= got and all(len(items[n][1].split()) > 4 for _, n in got - want)
+
+
+def test_every_occurrence_of_items_of_five_words_is_found(spark):
+    draw = random.Random(9)
+    items = [(i, " ".join(words(draw, 5))) for i in range(1_500)]
+    docs = [(i, " ".join(words(draw, 40)) + f" {item} " + " ".join(words(draw, 40))) for i, item in items]
+    assert set(matches(spark, docs, items)) == {(i, i) for i, _ in items}

@@ -55,3 +55,10 @@ def test_no_python_in_the_plan(spark):
 
 def test_empty_table(spark):
     assert scan(spark, []) == {}
+
+
+def test_repeated_phrases_are_no_notice(spark):
+    got = scan(spark, ["MIT license, MIT license, MIT license", "cc by " * 5, "the license the mit " * 9,
+                       "Released under the MIT license. " * 3, "x " * 50 + "released under the great mit license"])  # one word more than the notice
+    assert [got[i].labels for i in range(5)] == ["mit", "cc-by", "", "mit,mit-notice", "mit,mit-notice"]
+    assert got[0].n_base == 3 and got[1].n_base == 5
