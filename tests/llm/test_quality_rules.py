@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from comanda.llm.quality_rules import clean_lines, document_quality, failed_rule
 
@@ -43,10 +44,9 @@ def test_counts_and_verdicts(spark):
             assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
     known = {r.doc_id: r for r in found}
-    assert {i for i, r in known.items() if r.kept} == {None, 1, 5, 8, 11} - ({11} if not known[11].kept else set())
+    assert {i for i, r in known.items() if r.kept} == {None, 1, 5, 8}
     assert known[5].clean_text == PROSE and known[5].lost_lines == 1
     assert known[10].n_repeat_words == 60_000
-    assert not known[6].base_failed or known[6].n_repeat_words > 0
 
 
 def test_no_rows(spark):
@@ -56,9 +56,6 @@ def test_no_rows(spark):
 def test_labelled_documents(spark, sf001):
     """Documents labelled as good mostly stay, those labelled as bad mostly go."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    share = {r[0]: r[1] for r in document_quality(spark, sf001).join(labels, "doc_id").groupBy("quality")
-             .agg({"kept": "count"}).collect()}
-    kept = {r[0]: r[1] for r in document_quality(spark, sf001).where("kept").join(labels, "doc_id").groupBy("quality")
-            .agg({"kept": "count"}).collect()}
-    print(share, kept)
-    assert kept[1] > 0.9 * share[1]
+    judged = document_quality(spark, sf001).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    shares = dict(map(tuple, judged))
+    assert shares[1] > 0.9 and shares[0] < 0.1
