@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import month_start
@@ -39,6 +39,8 @@ from comanda.sources.tables import Tables, schema_of, tables
 
 CHANGED_COLUMNS = ["sale_status_desc", "total_amount", "total_discount", "production_seconds",
                    "delivery_seconds"]
+#: The folder in which Spark keeps the rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 ORDER_COLUMNS = schema_of("sale_orders").fieldNames()
 
 
@@ -96,6 +98,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def in_months(month: Column, months: list) -> Column:
+    """True for the given months; None stands for orders without a time."""
+    known = month.isin([m for m in months if m is not None])
+    return known | month.isNull() if None in months else known
+
+
 def _restrict_months(t: Tables, months: list | None) -> Tables:
     """Fact tables limited to the given order months where they carry a month column."""
     if months is None:
@@ -106,9 +114,9 @@ def _restrict_months(t: Tables, months: list | None) -> Tables:
             continue
         df = t.table(name)
         if "month" in df.columns:
-            limited[name] = df.where(F.col("month").isin(months))
+            limited[name] = df.where(in_months(F.col("month"), months))
         elif name == "sale_orders":
-            limited[name] = df.where(month_start("created_at").isin(months))
+            limited[name] = df.where(in_months(month_start("created_at"), months))
     return t.with_frames(**limited)
 
 
@@ -123,7 +131,7 @@ def _merged_tables(spark: SparkSession, t: Tables, wins_path: str,
         return scoped.with_frames(sale_orders=unchanged)
     wins = spark.read.parquet(wins_path)
     if months is not None:
-        wins = wins.where(F.col("month").isin(months))
+        wins = wins.where(in_months(F.col("month"), months))
     merged = apply_winners(scoped.sale_orders, winners(wins))
     return scoped.with_frames(sale_orders=merged)
 
@@ -144,7 +152,8 @@ def _replace_months(df: DataFrame, path: str, months: list) -> None:
     """
     empty = df.limit(0).drop("month")
     for month in months:
-        empty.write.mode("overwrite").parquet(f"{path}/month={month.isoformat()}")
+        folder = NO_MONTH if month is None else month.isoformat()
+        empty.write.mode("overwrite").parquet(f"{path}/month={folder}")
     df.write.mode("append").partitionBy("month").parquet(path)
 
 

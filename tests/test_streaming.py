@@ -119,3 +119,25 @@ def test_default_feed_as_a_file_and_as_a_folder(spark, sf0001, scratch):
     assert merged.where("last_change_id is not null").count() > 0
     _same(maintained.stream_order_upsert(spark, sf0001), merged)
     _same(maintained.stream_order_upsert(spark, scratch), merged)
+
+
+def test_changes_of_an_order_without_a_time(spark, scratch):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from comanda.sources.tables import frame
+
+    def order(i, created):
+        return {"id": i, "store_id": 1, "channel_id": 1, "created_at": created, "sale_status_desc": "COMPLETED",
+                "total_amount_items": Decimal("10.00"), "total_amount": Decimal("10.00")}
+
+    t = Tables.from_frames(spark, sale_orders=frame(spark, "sale_orders", [order(1, None), order(2, dt.datetime(2026, 1, 5))]))
+    feed, out = f"{scratch}/feed", f"{scratch}/state"
+    os.makedirs(feed)
+    maintained.stream_order_upsert(spark, t, out, feed)
+    when = dt.datetime(2026, 3, 1)
+    frame(spark, "order_changes", [{"change_id": 1, "sale_id": 1, "changed_at": when, "ingested_at": when, "sale_status_desc": "CANCELLED",
+                                    "total_amount": Decimal("10.00")}]).write.mode("append").parquet(feed)
+    after = maintained.stream_order_upsert(spark, t, out, feed).collect()
+    assert {r.id: r.sale_status_desc for r in after} == {1: "CANCELLED", 2: "COMPLETED"} and len(after) == 2
