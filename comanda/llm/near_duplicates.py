@@ -10,15 +10,14 @@ rows that can reach this bound are compared:
    Rows whose first columns are mostly their own drop out.
 3. The remaining rows fall into groups that share leading columns, rare ones
    first. A group is cut into blocks of bounded size by ascending set size, and
-   each pair of blocks is one task's product. An index of rare columns gives the
-   candidates, and their sets are intersected in full.
+   each pair of blocks is one task's sparse matrix product. It adds up overlap
+   counts and discards pairs that stay below the bound of their sizes.
 
 Nothing is sampled or capped; a group of any size is spread over more blocks.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,47 +72,93 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
 
 
+class Incidence:
+    """The sparse matrix of a block: rows by ascending set size, each with its rarest columns first."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        self.begins = np.r_[0, np.cumsum(self.sizes)]
+        _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rows = np.repeat(np.arange(len(sets)), self.sizes)
+        #: How many columns of each row occur in other rows too; they stand first.
+        self.reach = np.bincount(rows[counts[columns] > 1], minlength=len(sets))
+        # Columns are numbered from rare to frequent; those of a single row come last.
+        order = np.lexsort((counts, counts == 1))
+        number = np.empty(len(counts), np.int64)
+        number[order] = np.arange(len(counts))
+        columns = number[columns]
+        self.columns = np.sort(rows * len(counts) + columns) % len(counts)
+        # The transposed matrix: the rows of each column, ascending.
+        self.holders = np.sort(columns * len(sets) + rows) % len(sets)
+        self.starts = np.r_[0, np.cumsum(counts[order])]
+
+    def row(self, i: int) -> np.ndarray:
+        """The columns that a row shares with others."""
+        return self.columns[self.begins[i]:self.begins[i] + self.reach[i]]
+
+    def overlaps(self, i: int, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows before ``i`` with any of these columns, and how many of them each has."""
+        begins, ends = self.starts[columns].tolist(), self.starts[columns + 1].tolist()
+        held = np.concatenate([self.holders[a:b] for a, b in zip(begins, ends)])
+        held = held[held < i]
+        if len(held) < i // 8:
+            return np.unique(held, return_counts=True)
+        counts = np.bincount(held)
+        rows = np.flatnonzero(counts)
+        return rows, counts[rows]
+
+
 def block_links(ids: list, sets: list[np.ndarray], side: list[int], min_percent: int) -> list[tuple]:
     """Links within one block (all sides 0) or between two blocks (sides 0 and 1).
 
-    Rows enter by ascending size. Each finds the rows before it that share one of
-    its rare leading columns, keeps the candidates whose sizes allow a link, and
-    takes the exact overlap for those. A row already joined to a
-    candidate through other links is not compared again.
+    The product of the incidence matrix with its transpose is taken row by row. A row's
+    rarest columns come first: as many as leave too few others for a link. Their overlap counts
+    are added up over all earlier rows, and pairs whose count, with all that could still
+    come, stays below the bound of their sizes are discarded. For the others the count is
+    completed. Rows already joined to this one through other links are masked.
     """
-    columns, frequency = np.unique(np.concatenate(sets), return_counts=True)
-    owners: dict[int, list[int]] = defaultdict(list)
-    root = list(range(len(ids)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    two_blocks, links, reach = 1 in side, [], [0] * len(ids)
-    for i in sorted(range(len(ids)), key=lambda i: len(sets[i])):
-        own = sets[i]
-        size, need = len(own), least_overlap(len(own), min_percent)
-        counts = frequency[np.searchsorted(columns, own)]
-        reach[i] = int(np.count_nonzero(counts > 1))
-        if reach[i] < need:
+    order = sorted(range(len(ids)), key=lambda i: len(sets[i]))
+    ids, sides = [ids[i] for i in order], np.array(side)[order]
+    matrix, two_blocks = Incidence([sets[i] for i in order]), 1 in side
+    root, links, mine = np.arange(len(ids)), [], np.zeros(len(matrix.starts) - 1, bool)
+
+    def roots(rows: np.ndarray) -> np.ndarray:
+        found = root[rows]
+        while (higher := root[found]).tolist() != found.tolist():
+            found = higher
+        root[rows] = found
+        return found
+
+    for i, size in enumerate(matrix.sizes.tolist()):
+        own, need = matrix.row(i), least_overlap(size, min_percent)
+        first = own[:size - need + 1]
+        if len(own) < need or not len(first):
+            continue
+        rows, counts = matrix.overlaps(i, first)
+        if not len(rows):
+            continue
+        bounds = -(-min_percent * (size + matrix.sizes[rows]) // (100 + min_percent))
+        open_pairs = (np.minimum(counts + len(own) - len(first), matrix.reach[rows]) >= bounds)
+        if two_blocks:
+            open_pairs &= sides[rows] != sides[i]
+        rows, counts, bounds = rows[open_pairs], counts[open_pairs], bounds[open_pairs]
+        if not len(rows):
             continue
-        order = np.argsort(counts, kind="stable")[:size - need + 1]
-        seen: set[int] = set()
-        for column in own[order[counts[order] > 1]].tolist():
-            seen.update(owners[column])
-            owners[column].append(i)
-        for j in seen:
-            other = len(sets[j])
-            if (two_blocks and side[i] == side[j]
-                    or (100 + min_percent) * min(reach[i], reach[j]) < min_percent * (size + other)
-                    or find(i) == find(j)):
+        likely = np.argsort(-counts, kind="stable")
+        rows, counts, bounds = rows[likely], counts[likely], bounds[likely]
+        groups, at = roots(rows), 0
+        rest = own[len(first):]
+        mine[rest] = True
+        while at < len(rows):
+            if counts[at] + np.count_nonzero(mine[matrix.row(rows[at])]) < bounds[at]:
+                at += 1
                 continue
-            overlap = size + other - len(np.unique(np.concatenate([own, sets[j]])))
-            if 100 * overlap >= min_percent * (size + other - overlap):
-                links.append((ids[i], ids[j]))
-                root[find(i)] = find(j)
+            links.append((ids[rows[at]], ids[i]))
+            root[roots(np.array([i]))] = groups[at]
+            left = groups != groups[at]
+            left[:at] = False
+            rows, counts, bounds, groups, at = rows[left], counts[left], bounds[left], groups[left], 0
+        mine[rest] = False
     return links
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from comanda.llm.near_duplicates import linked_documents
+import numpy as np
+import pytest
+
+from comanda.llm.near_duplicates import block_links, linked_documents
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -53,6 +56,33 @@ def test_equals_all_pairs(spark):
     assert found(spark, rows) == all_pairs(rows)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_product_joins_what_all_pairs_join(blocks):
+    draw = random.Random(blocks)
+    sets = []
+    for _ in range(60):
+        own = set(draw.sample(range(4_000), draw.randint(1, 60)))
+        for _ in range(draw.randint(1, 6)):
+            sets.append(np.array(sorted(own), np.uint64))
+            own = (own - set(draw.sample(sorted(own), len(own) // 12))) | set(draw.sample(range(4_000), len(own) // 12))
+    side = [draw.randrange(blocks) for _ in sets]
+
+    def joined(pairs):
+        label = list(range(len(sets)))
+        for a, b in pairs:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {tuple(i for i, x in enumerate(label) if x == y) for y in set(label)}
+
+    def link(a, b):
+        shared = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared) and (blocks == 1 or side[a] != side[b])
+
+    wanted = [(a, b) for b in range(len(sets)) for a in range(b) if link(a, b)]
+    found = block_links(list(range(len(sets))), sets, side, 80)
+    assert all(link(a, b) for a, b in found)
+    assert joined(found) == joined(wanted) and len(joined(wanted)) < len(sets)
+
+
 def test_links_exactly_at_the_bound(spark):
     base = [f"a{i}" for i in range(13)]
     # 9 shingles against 8 of them and 1 or 2 others: 8 of 10 links, 8 of 11 does not.
