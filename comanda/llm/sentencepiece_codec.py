@@ -6,9 +6,12 @@ a batch are sorted, which lays them out as a trie in depth-first order. The
 forward pass walks this order and keeps one table entry per character of the
 current path, so a common prefix is scored once for all words below it.
 
-For a byte-pair vocabulary an entry is the one piece that can end the prefix
-(see ``merges``); following the entries back gives the pieces of the word. The
-identifiers are those of the SentencePiece library.
+For a unigram vocabulary an entry is the last piece of the likeliest way to spell the
+prefix, with its score (Viterbi). For a byte-pair vocabulary it is the one piece that
+can end the prefix (see ``merges``). Following the entries back gives the pieces of
+the word. The identifiers are those of the SentencePiece library. Unigram scores are
+added up by word in double precision, the library's over the whole text in single
+precision, so spellings that score almost the same may be chosen differently.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from comanda.llm.merges import CACHE_ENTRIES, Neighbours
 from comanda.llm.words import small_batches
@@ -32,6 +36,8 @@ MARK = "▁"
 _LETTER, _OTHER = r"[^\W\d_¹²³]", rf"(?:[^\w{MARK}\n]|[\d_¹²³])"
 #: Marks with the letters behind them, or other characters up to the next letters' end.
 _WORD = re.compile(rf"{MARK}*{_LETTER}+|{MARK}*{_OTHER}+{_LETTER}*|{MARK}+|\n")
+#: How far an unknown character scores below the unlikeliest piece.
+UNKNOWN_PENALTY = 10.0
 _BORDER = re.compile(rf"[^{MARK}]{MARK}|\n.|.\n|{_LETTER}{_OTHER}", re.DOTALL)
 
 
@@ -40,16 +46,22 @@ class WordEncoder:
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
+        kind = ModelProto.FromString(model).trainer_spec.model_type
+        if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError("the model is neither a unigram nor a byte-pair one")
+        self.extend = self._likeliest if kind == TrainerSpec.UNIGRAM else self._merged
         count = self.library.get_piece_size()
         self.bytes = {self.library.id_to_piece(i): i for i in range(count) if self.library.is_byte(i)}
         pieces = [(self.library.id_to_piece(i), i) for i in range(count)
                   if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
         if crossing := [piece for piece, _ in pieces if _BORDER.search(piece)]:
             raise ValueError(f"the vocabulary has pieces that cross words: {crossing[:5]}")
-        scores = {piece: -self.library.get_score(i) for piece, i in pieces}
+        self.scores = {piece: self.library.get_score(i) for piece, i in pieces}
+        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
+        ranks = {piece: -score for piece, score in self.scores.items()}
         self.codes = {piece: np.int32(i).tobytes() for piece, i in pieces}
         self.longest = max(map(len, self.codes))
-        self.neighbours = Neighbours(lambda a, b: scores.get(a + b), list)
+        self.neighbours = Neighbours(lambda a, b: ranks.get(a + b), list)
         self.words: dict[str, bytes] = {}
 
     def _spell(self, character: str) -> bytes:
@@ -57,25 +69,42 @@ class WordEncoder:
         ids = [self.bytes[f"<0x{b:02X}>"] for b in character.encode()] if self.bytes else [self.library.unk_id()]
         return np.array(ids, np.int32).tobytes()
 
+    def _likeliest(self, word: str, last: list, totals: list[float]) -> None:
+        """Add the best score and last piece of each longer prefix; the longest piece wins ties."""
+        for end in range(len(last), len(word) + 1):
+            best, chosen = float("-inf"), None
+            for begin in range(max(0, end - self.longest), end):
+                piece = word[begin:end]
+                score = self.scores.get(piece, self.unknown if begin == end - 1 else None)
+                if score is not None and totals[begin] + score > best:
+                    best, chosen = totals[begin] + score, piece
+            last.append(chosen)
+            totals.append(best)
+
+    def _merged(self, word: str, last: list, totals: list[float]) -> None:
+        """Add the last piece of each longer prefix after all merges."""
+        codes, known = self.codes, self.neighbours.known
+        for end in range(len(last), len(word) + 1):
+            for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                piece = word[begin:end]
+                if piece in codes or begin == end - 1:
+                    left = last[begin]
+                    fits = known.get((left, piece))
+                    if self.neighbours.allowed(left, piece) if fits is None else fits:
+                        last.append(piece)
+                        break
+
     def learn(self, words: Iterable[str]) -> None:
         """Encode distinct words in sorted order and remember their identifiers."""
-        path, last, codes, known = "", [None], self.codes, self.neighbours.known
+        path, last, totals, codes = "", [None], [0.0], self.codes
         for word in sorted(words):
             common = 0
             for a, b in zip(path, word):
                 if a != b:
                     break
                 common += 1
-            del last[common + 1:]
-            for end in range(common + 1, len(word) + 1):
-                for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                    piece = word[begin:end]
-                    if piece in codes or begin == end - 1:
-                        left = last[begin]
-                        fits = known.get((left, piece))
-                        if self.neighbours.allowed(left, piece) if fits is None else fits:
-                            last.append(piece)
-                            break
+            del last[common + 1:], totals[common + 1:]
+            self.extend(word, last, totals)
             path, ids, end = word, [], len(word)
             while end:
                 piece = last[end]

@@ -8,9 +8,10 @@ import zlib
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
-from comanda.llm.sentencepiece_codec import decode_pieces, encode_texts, read_model, round_trip
+from comanda.llm.sentencepiece_codec import WordEncoder, decode_pieces, encode_texts, read_model, round_trip
 from comanda.llm.token_counts import TokenCounter, count_tokens, read_tokenizer
 
 TEXTS = [
@@ -44,6 +45,32 @@ def test_pieces_equal_the_library(table, request):
     assert got == {i: library.encode(t) for i, t in texts.items()}
 
 
+def unigram_model() -> bytes:
+    """The given vocabulary as a unigram one, with made-up scores that single precision adds up exactly."""
+    model, draw = ModelProto.FromString(read_model()), random.Random(4)
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for piece in model.pieces:
+        if piece.type == piece.NORMAL:
+            piece.score = -draw.randrange(256, 256 + 600 // len(piece.piece)) / 32
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("table", ["docs", "corpus"])
+def test_likeliest_pieces_equal_the_library(table, request):
+    docs = request.getfixturevalue(table).dropDuplicates(["doc_id"])
+    model, texts = unigram_model(), texts_of(docs)
+    library = SentencePieceProcessor(model_proto=model)
+    got = {r.doc_id: r.pieces for r in encode_texts(docs, model).collect() if r.doc_id is not None}
+    assert got == {i: library.encode(t) for i, t in texts.items()}
+
+
+def test_other_models_are_rejected():
+    model = ModelProto.FromString(read_model())
+    model.trainer_spec.model_type = TrainerSpec.WORD
+    with pytest.raises(ValueError):
+        WordEncoder(model.SerializeToString())
+
+
 def test_round_trip(docs):
     got = {r.doc_id: r for r in round_trip(docs, read_model()).collect()}
     assert {i: r.decoded_crc32 for i, r in got.items()} == {i: zlib.crc32((t or "").encode()) for i, t in enumerate(TEXTS)}
