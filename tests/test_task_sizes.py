@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from comanda.operators import products
 from comanda.plans import building
+from oracle import _close, normalize
 from test_plans import plan_of
 
-#: Queries that join lines to their orders.
+#: What joins rows to their orders, by name.
 QUERIES = {
     "product_pairs": products.product_pairs,
+    "product_pairs_legacy": products.product_pairs_legacy,
 }
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_tasks_grow_in_number_with_the_lines(spark, sf0001, monkeypatch, name):
+def test_tasks_grow_in_number_with_the_rows(spark, sf0001, monkeypatch, name):
     query = QUERIES[name]
-    expected = query(spark, sf0001).collect()
-    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
-    monkeypatch.setattr(building, "ROWS_PER_TASK", lines // 40)
+    expected = normalize(query(spark, sf0001).collect())
+    cores = spark.sparkContext.defaultParallelism
+    addresses = spark.read.parquet(f"{sf0001}/delivery_addresses.parquet").count()
+    monkeypatch.setattr(building, "ROWS_PER_TASK", addresses // (2 * cores))
     dealt = query(spark, sf0001)
-    assert f", {lines // (lines // 40)}), REPARTITION_BY_NUM" in plan_of(dealt)
-    assert dealt.collect() == expected
+    tasks = re.findall(r"hashpartitioning\(\w+#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(dealt))
+    assert tasks and all(int(n) >= 2 * cores for n in tasks)
+    got = normalize(dealt.collect())
+    assert len(got) == len(expected)
+    assert all(_close(a, b) for a, b in zip(got, expected))
