@@ -8,6 +8,8 @@ import pytest
 
 from comanda.operators import products
 from comanda.plans import building
+from comanda.sources.tables import tables
+from comanda.streaming import maintained
 from oracle import _close, normalize
 from test_plans import plan_of
 
@@ -15,6 +17,7 @@ from test_plans import plan_of
 QUERIES = {
     "product_pairs": products.product_pairs,
     "product_pairs_legacy": products.product_pairs_legacy,
+    "stream_product_day_rollup": lambda spark, d: maintained._rollup_view("product_day")(spark, tables(spark, d)),
 }
 
 
