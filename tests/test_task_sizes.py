@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from comanda.operators import products
+from comanda.operators import products, rollups
 from comanda.plans import building
 from comanda.sources.tables import tables
 from comanda.streaming import maintained
@@ -22,6 +22,7 @@ QUERIES = {
     "insight_products": products.insight_products,
     "low_sellers_legacy": products.low_sellers_legacy,
     "top_sellers_legacy": products.top_sellers_legacy,
+    "refresh_rollups": lambda spark, d: rollups.ROLLUPS["delivery_day"][0](spark, d),
 }
 
 
