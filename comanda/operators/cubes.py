@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.columns import (date_literal, hour_start, is_cancelled, is_completed, money_sum,
                                        month_start, ntz_literal, ratio, to_day, week_start)
-from comanda.plans.building import orders_for
+from comanda.plans.building import dealt_by, orders_for
 from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
@@ -75,9 +75,10 @@ def completed_lines(t: Tables, order_cols: Sequence[str], scope: Scope | None =
     """Lines of completed orders with the order columns (product need not exist)."""
     orders = orders_for(t, scope, completed=True).select(F.col("id").alias("sale_id"),
                                                          *order_cols)
-    lines = child_rows(t, "order_lines", scope)
-    return lines.select("sale_id", "product_id", "quantity", "base_price",
-                        "total_price").join(orders, "sale_id")
+    lines = child_rows(t, "order_lines", scope).select("sale_id", "product_id", "quantity", "base_price",
+                                                       "total_price")
+    lines, orders = dealt_by("sale_id", lines, orders)
+    return lines.join(orders, "sale_id")
 
 
 def product_cube(spark: SparkSession, source, scope: Scope | None = None, by: Iterable[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from comanda.operators import products, rollups
+from comanda.operators import cubes, products, rollups
 from comanda.plans import building
 from comanda.sources.tables import tables
 from comanda.streaming import maintained
@@ -27,6 +27,7 @@ QUERIES = {
     "low_sellers": products.low_sellers,
     "product_ranking_line_revenue": products.product_ranking_line_revenue,
     "top_sellers": products.top_sellers,
+    "product_cube": cubes.product_cube,
 }
 
 
