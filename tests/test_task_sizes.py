@@ -28,6 +28,7 @@ QUERIES = {
     "product_ranking_line_revenue": products.product_ranking_line_revenue,
     "top_sellers": products.top_sellers,
     "product_cube": cubes.product_cube,
+    "stream_cube_rollups": lambda spark, d: maintained._cube_view("delivery_area_day")(spark, tables(spark, d)),
 }
 
 
