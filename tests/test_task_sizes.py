@@ -29,6 +29,7 @@ QUERIES = {
     "top_sellers": products.top_sellers,
     "product_cube": cubes.product_cube,
     "stream_cube_rollups": lambda spark, d: maintained._cube_view("delivery_area_day")(spark, tables(spark, d)),
+    "build_cube_rollups": lambda spark, d: rollups.cube_rollup_frames(tables(spark, d))["product_store_channel_day"],
 }
 
 
