@@ -1,7 +1,9 @@
 """Insight payloads: per store and for the whole chain, the CSV text sent to the insight model.
 
-Each section is one grouped aggregate with grouping sets, so the per-store
-rows and the chain-wide rows (store_id null) come from a single scan. The
+The sales and delivery sections are grouped aggregates with grouping sets, so
+their per-store rows and chain-wide rows (store_id null) come from a single scan.
+Products count distinct orders, so they are added up once per store and once for
+the chain, each where the lines of an order lie together. The
 first rows per store are picked with ``row_number() <= n``, which Spark
 plans as a partial group limit before the shuffle, so even the chain-wide
 group ships only ``n`` rows per task. Rows are rendered to CSV lines with
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.columns import mean, minutes, money_sum, percentile_minutes, ratio, to_day
-from comanda.plans.building import counted_lines, orders_for
+from comanda.plans.building import counted_lines, dealt_by, orders_for
 from comanda.plans.scope import Scope, child_rows
 from comanda.sources.tables import Tables, tables
 
@@ -71,11 +73,11 @@ def _daily(t: Tables, scope: Scope | None) -> DataFrame:
 
 def _products(t: Tables, scope: Scope | None) -> DataFrame:
     lines = counted_lines(t, ["store_id"], scope, completed=True)
-    return lines.groupingSets([["store_id", "product_id", "product_name"],
-                               ["product_id", "product_name"]],
-                              "store_id", "product_id", "product_name").agg(
-        F.sum("total_price").alias("revenue"), F.sum("quantity").alias("qty"),
-        F.count_distinct("sale_id").alias("orders"))
+    measures = [F.sum("total_price").alias("revenue"), F.sum("quantity").alias("qty"),
+                F.count_distinct("sale_id").alias("orders")]
+    per_store = lines.groupBy("store_id", "product_id", "product_name").agg(*measures)
+    chain = lines.groupBy("product_id", "product_name").agg(*measures)
+    return per_store.unionByName(chain.withColumn("store_id", F.lit(None).cast("bigint")))
 
 
 def _hotspots(t: Tables, scope: Scope | None) -> DataFrame:
@@ -84,6 +86,7 @@ def _hotspots(t: Tables, scope: Scope | None) -> DataFrame:
                       to_day("created_at").alias("bucket_day")))
     addresses = child_rows(t, "delivery_addresses", scope).select(
         F.col("sale_id").alias("id"), "city", "neighborhood")
+    addresses, orders = dealt_by("id", addresses, orders)
     d = orders.join(addresses, "id")
     keys = ["bucket_day", "city", "neighborhood"]
     return d.groupingSets([["store_id", *keys], keys], "store_id", *keys).agg(

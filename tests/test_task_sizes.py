@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from comanda.operators import cubes, products, rollups
+from comanda.operators import cubes, insights, products, rollups
 from comanda.plans import building
 from comanda.sources.tables import tables
 from comanda.streaming import maintained
@@ -30,6 +30,7 @@ QUERIES = {
     "product_cube": cubes.product_cube,
     "stream_cube_rollups": lambda spark, d: maintained._cube_view("delivery_area_day")(spark, tables(spark, d)),
     "build_cube_rollups": lambda spark, d: rollups.cube_rollup_frames(tables(spark, d))["product_store_channel_day"],
+    "insight_payload": lambda spark, d: insights._products(tables(spark, d), None),
 }
 
 
