@@ -8,6 +8,7 @@ import pytest
 
 from comanda.operators import cubes, insights, products, rollups
 from comanda.plans import building
+from comanda.sources import ingest
 from comanda.sources.tables import tables
 from comanda.streaming import maintained
 from oracle import _close, normalize
@@ -47,3 +48,12 @@ def test_tasks_grow_in_number_with_the_rows(spark, sf0001, monkeypatch, name):
     got = normalize(dealt.collect())
     assert len(got) == len(expected)
     assert all(_close(a, b) for a, b in zip(got, expected))
+
+
+def test_constraint_checks_grow_in_number_of_tasks(spark, sf0001, monkeypatch):
+    expected = normalize(ingest.check_constraints(spark, sf0001).collect())
+    monkeypatch.setattr(ingest, "VALUES_PER_TASK", 100)
+    dealt = ingest.check_constraints(spark, sf0001)
+    tasks = re.findall(r"hashpartitioning\(parent#\d+, value#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(dealt))
+    assert tasks and int(tasks[0]) > spark.sparkContext.defaultParallelism
+    assert normalize(dealt.collect()) == expected
